@@ -3,19 +3,298 @@
 Each job takes a ``SparkSession`` and the folder holding the tables
 (``order_log``, ``reply_log``, ``topic_records``, ``customer_accounts``,
 ``product_stock``, ``account_edits``, ``stock_edits``, ``order_requests``)
-and returns its result as a DataFrame. Jobs that also write outputs put them
-in a fresh folder under the session's checkpoint folder.
+and returns its result as a DataFrame. Jobs that also write outputs (new
+table snapshots, the orders table, logs, reject and dead-letter tables) put
+them in a fresh folder under the session's checkpoint folder and return the
+result as read back from what they wrote.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from settleflow.plans import settlement
+from settleflow.operators import replies, views
+from settleflow.operators.ledger import PAYMENT, STOCK, closing_balances, ledger_rows, run_ledger
+from settleflow.plans import reports, settlement
+from settleflow.sources import sinks, topics
 from settleflow.sources.tables import Tables
+from settleflow.sources.workspace import new_folder
+
+CUSTOMER_TEXT = ["first_name", "last_name", "address"]
+PRODUCT_TEXT = ["code", "name", "color"]
+
+
+# ---------------------------------------------------------------- settlement
 
 
 def order_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which orders are confirmed, rejected or rolled back, and which side refused."""
     t = Tables(spark, folder)
     return settlement.order_verdicts(t.order_log, t.customer_accounts, t.product_stock)
+
+
+def _burst(spark: SparkSession, folder: str, materialize: bool = True) -> settlement.Settlement:
+    t = Tables(spark, folder)
+    return settlement.burst_settlement(
+        t.order_log, t.customer_accounts, t.product_stock, materialize=materialize
+    )
+
+
+def order_saga(spark: SparkSession, folder: str) -> DataFrame:
+    """Burst settlement of the whole log; writes every output and returns the new verdicts.
+
+    Outputs, each in its own folder under one run folder: the orders table
+    (one verdict per order id), the new customer and product snapshots, the
+    dead letters, and the verdicts appended to an order-log folder of their own.
+    """
+    settled = _burst(spark, folder)
+    run = new_folder(spark, "order_saga")
+    verdicts = sinks.write_snapshot(settled.verdicts, os.path.join(run, "verdicts"), sort_by=None)
+    sinks.append_new_keys(_orders_rows(verdicts), os.path.join(run, "orders"), "id")
+    sinks.write_snapshot(settled.customers, os.path.join(run, "customer_accounts"))
+    sinks.write_snapshot(settled.products, os.path.join(run, "product_stock"))
+    sinks.write_snapshot(reports.dead_letters(settled), os.path.join(run, "dead_letters"), sort_by=None)
+    sinks.append_log(topics.verdict_records(verdicts), os.path.join(run, "verdict_log"), ["topic", "key", "value"])
+    return verdicts
+
+
+def _orders_rows(verdicts: DataFrame) -> DataFrame:
+    """One row per verdict id: the verdict with the greatest ts, payment_seq, stock_seq."""
+    order = F.struct("ts", "payment_seq", "stock_seq")
+    body = F.struct("customer_id", "product_id", "product_count", "price", "status", "source")
+    return (
+        verdicts.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.max_by(body, order).alias("_v"))
+        .select("id", "_v.*")
+    )
+
+
+def persist_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the burst verdicts in the orders table, skipping ids already stored."""
+    settled = _burst(spark, folder)
+    path = os.path.join(new_folder(spark, "orders"), "orders")
+    rows = _orders_rows(settled.verdicts)
+    sinks.append_new_keys(rows, path, "id")
+    return sinks.append_new_keys(rows, path, "id")
+
+
+def scan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored verdict of the orders table written by the burst settlement."""
+    return persist_verdicts(spark, folder)
+
+
+def saga_customer_balances(spark: SparkSession, folder: str) -> DataFrame:
+    return _burst(spark, folder, materialize=False).customers
+
+
+def saga_product_stock(spark: SparkSession, folder: str) -> DataFrame:
+    return _burst(spark, folder, materialize=False).products
+
+
+def saga_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.outcome_counts(_burst(spark, folder, materialize=False).verdicts)
+
+
+def stranded_holds(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.stranded_holds(_burst(spark, folder))
+
+
+def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    settled = settlement.burst_settlement(t.order_log, t.customer_accounts, t.product_stock, materialize=True)
+    return reports.reconciliation(t.order_log, t.customer_accounts, t.product_stock, settled)
+
+
+def flow_counts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    settled = settlement.burst_settlement(t.order_log, t.customer_accounts, t.product_stock, materialize=True)
+    return reports.flow_counts(t.order_log, settled)
+
+
+# ---------------------------------------------------------------- ledgers
+
+
+def payment_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ledger_rows(run_ledger(t.order_log, t.customer_accounts, PAYMENT), PAYMENT)
+
+
+def stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ledger_rows(run_ledger(t.order_log, t.product_stock, STOCK), STOCK)
+
+
+def payment_reserve(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return settlement.reservations(t.order_log, t.customer_accounts, PAYMENT)
+
+
+def stock_reserve(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return settlement.reservations(t.order_log, t.product_stock, STOCK)
+
+
+def payment_commit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return views.apply_log_verdicts(t.customer_accounts, t.order_log, PAYMENT, "commit")
+
+
+def payment_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return views.apply_log_verdicts(t.customer_accounts, t.order_log, PAYMENT, "rollback")
+
+
+def stock_commit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return views.apply_log_verdicts(t.product_stock, t.order_log, STOCK, "commit")
+
+
+def stock_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return views.apply_log_verdicts(t.product_stock, t.order_log, STOCK, "rollback")
+
+
+def ledger_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.dead_letters(_burst(spark, folder, materialize=False))
+
+
+def customer_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    rows = payment_ledger(spark, folder)
+    return rows.where(F.col("error").isNull()).select("seq", "customer_id", "amount_available", "amount_reserved")
+
+
+def product_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    rows = stock_ledger(spark, folder)
+    return rows.where(F.col("error").isNull()).select("seq", "product_id", "available_items", "reserved_items")
+
+
+def persist_customer_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the customer table with the payment ledger's latest balances as a new snapshot."""
+    t = Tables(spark, folder)
+    folded = run_ledger(t.order_log, t.customer_accounts, PAYMENT, emit_closing=True)
+    table = settlement.with_closing(t.customer_accounts, closing_balances(folded, PAYMENT), PAYMENT)
+    return sinks.write_snapshot(table, os.path.join(new_folder(spark, "customers"), "customer_accounts"))
+
+
+def persist_product_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the product table with the stock ledger's latest counts as a new snapshot."""
+    t = Tables(spark, folder)
+    folded = run_ledger(t.order_log, t.product_stock, STOCK, emit_closing=True)
+    table = settlement.with_closing(t.product_stock, closing_balances(folded, STOCK), STOCK)
+    return sinks.write_snapshot(table, os.path.join(new_folder(spark, "products"), "product_stock"))
+
+
+# ---------------------------------------------------------------- replies
+
+
+def reply_interval_join(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.reply_interval_join(Tables(spark, folder).reply_log)
+
+
+def reply_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts of captured reply pairs; pairs with a null status go to a reject folder."""
+    verdicts, rejects = replies.reply_verdicts_with_rejects(Tables(spark, folder).reply_log)
+    sinks.write_snapshot(rejects, os.path.join(new_folder(spark, "reply_rejects"), "rejects"), sort_by=None)
+    return verdicts
+
+
+def unmatched_replies(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.unmatched_replies(Tables(spark, folder).reply_log)
+
+
+# ---------------------------------------------------------------- views and lookups
+
+
+def customer_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    cols = [*CUSTOMER_TEXT, "amount_available", "amount_reserved"]
+    return views.lookup_join(t.order_log, t.customer_accounts, PAYMENT, cols)
+
+
+def product_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    cols = [*PRODUCT_TEXT, "available_items", "reserved_items"]
+    return views.lookup_join(t.order_log, t.product_stock, STOCK, cols)
+
+
+def latest_order_state(spark: SparkSession, folder: str) -> DataFrame:
+    return views.latest_order_state(Tables(spark, folder).order_log)
+
+
+def open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return views.open_orders(Tables(spark, folder).order_log)
+
+
+def customer_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return views.rows_by_id(t.customer_accounts, t.account_edits.select(F.col("target_id").alias("id")))
+
+
+def product_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return views.rows_by_id(t.product_stock, t.stock_edits.select(F.col("target_id").alias("id")))
+
+
+def scan_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return Tables(spark, folder).customer_accounts
+
+
+def scan_products(spark: SparkSession, folder: str) -> DataFrame:
+    return Tables(spark, folder).product_stock
+
+
+# ---------------------------------------------------------------- topics
+
+
+def _ingest(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """Typed rows of one topic; unreadable records of that topic go to a reject folder."""
+    records = Tables(spark, folder).topic_records.where(F.col("topic") == topic)
+    typed, rejects = topics.decode_records(records)
+    sinks.write_snapshot(rejects, os.path.join(new_folder(spark, "ingest_rejects"), topic), sort_by=None)
+    return typed.drop("topic")
+
+
+def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, topics.ORDERS_TOPIC)
+
+
+def ingest_payment_replies(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, topics.PAYMENT_TOPIC)
+
+
+def ingest_stock_replies(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, topics.STOCK_TOPIC)
+
+
+def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return topics.ingest_rejects(Tables(spark, folder).topic_records)
+
+
+def _publish_replies(spark: SparkSession, folder: str, side) -> DataFrame:
+    t = Tables(spark, folder)
+    entities = t.customer_accounts if side is PAYMENT else t.product_stock
+    folded = run_ledger(t.order_log, entities, side)
+    records = topics.reply_records(settlement.replies_of(folded), side.topic)
+    path = os.path.join(new_folder(spark, "reply_log"), side.topic)
+    sinks.append_log(records, path, ["topic", "key", "value"])
+    return records
+
+
+def publish_payment_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every payment reply as a keyed record and append it to a reply log folder."""
+    return _publish_replies(spark, folder, PAYMENT)
+
+
+def publish_stock_replies(spark: SparkSession, folder: str) -> DataFrame:
+    return _publish_replies(spark, folder, STOCK)
+
+
+def publish_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every burst verdict for the order topic and append it to a verdict log folder."""
+    records = topics.verdict_records(_burst(spark, folder).verdicts)
+    sinks.append_log(records, os.path.join(new_folder(spark, "verdict_log"), "orders"), ["topic", "key", "value"])
+    return records

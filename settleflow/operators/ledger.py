@@ -191,6 +191,7 @@ def _closing_batch(in_schema, keys, avail, reserved, passthrough):
         pa.array(reserved, type=pa.int64()),
         pa.array([True] * n, type=pa.bool_()),
     ]
+    names += ["_reply", "_a", "_r", "_found"]
     return pa.RecordBatch.from_arrays(cols, names=names)
 
 
@@ -248,7 +249,7 @@ def fold(
     )
 
 
-LEDGER_PASSTHROUGH = ["seq", "id", "customer_id", "product_id", "status", "source", "price", "product_count", "ts"]
+LEDGER_PASSTHROUGH = ["seq", "key", "id", "customer_id", "product_id", "status", "source", "price", "product_count", "ts"]
 
 
 def ledger_rows(folded: DataFrame, side: Side) -> DataFrame:

@@ -37,14 +37,17 @@ def interval_join(
     left_ts: str,
     right_ts: str,
     bound_seconds: float = DEFAULT_BOUND_SECONDS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of rows with equal non-null keys whose times differ by at most the bound.
+    """Join rows with equal non-null keys whose times differ by at most the bound.
 
-    The bound is inclusive and symmetric; every qualifying pair is returned.
+    The bound is inclusive and symmetric. With ``how="inner"`` every qualifying
+    pair is returned; ``"left_semi"`` and ``"left_anti"`` keep the left rows
+    that have, or lack, a partner (a left row with a null key has none).
     Column names of the two sides must not overlap.
     """
     width = int(round(bound_seconds * 1_000_000))
-    lb = left.where(F.col(left_key).isNotNull()).withColumn(
+    lb = (left if how == "left_anti" else left.where(F.col(left_key).isNotNull())).withColumn(
         "_lb", _bucket(F.col(left_ts), width)
     )
     rb = (
@@ -58,7 +61,8 @@ def interval_join(
         & (F.col("_lb") == F.col("_rb"))
         & (F.abs(_micros(F.col(left_ts)) - _micros(F.col(right_ts))) <= F.lit(width))
     )
-    return lb.join(rb, cond, "inner").drop("_lb", "_rb")
+    joined = lb.join(rb, cond, how)
+    return joined.drop("_lb", "_rb") if how == "inner" else joined.drop("_lb")
 
 
 def pair_replies(

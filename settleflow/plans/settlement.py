@@ -28,11 +28,9 @@ from settleflow.operators.ledger import (
     reply_text,
 )
 from settleflow.operators.reply_join import DEFAULT_BOUND_SECONDS, pair_replies, verdicts_from_pairs
+from settleflow.sources.workspace import cut_lineage
 
-REPLY_COLUMNS = ["seq", "key", "id", "ts", "customer_id", "product_id", "product_count", "price", "status"]
-
-
-def _replies(folded: DataFrame) -> DataFrame:
+def replies_of(folded: DataFrame) -> DataFrame:
     """Reply rows of a fold: the event's body with its status replaced by the reply."""
     return folded.where((F.col("_o") == EVENT) & F.col("_found") & (F.col("_reply") > 0)).select(
         "seq",
@@ -44,10 +42,11 @@ def _replies(folded: DataFrame) -> DataFrame:
         F.coalesce(F.col("product_count"), F.lit(0)).alias("product_count"),
         F.coalesce(F.col("price"), F.lit(0)).alias("price"),
         reply_text(F.col("_reply")).alias("status"),
+        "source",
     )
 
 
-_FOLD_COLUMNS = ["key", *LEDGER_PASSTHROUGH]
+_FOLD_COLUMNS = LEDGER_PASSTHROUGH
 
 
 def reservation_fold(order_log: DataFrame, entities: DataFrame, side: Side) -> DataFrame:
@@ -88,8 +87,8 @@ def order_verdicts(
     payment reply pairs with every stock reply of the same order id sent within
     the bound.
     """
-    pay = _replies(reservation_fold(order_log, customers, PAYMENT))
-    stock = _replies(reservation_fold(order_log, products, STOCK))
+    pay = replies_of(reservation_fold(order_log, customers, PAYMENT))
+    stock = replies_of(reservation_fold(order_log, products, STOCK))
     return verdicts_of(pay, stock, bound_seconds)
 
 
@@ -110,10 +109,10 @@ class Settlement:
         return ledger_rows(self.stock_fold, STOCK)
 
     def payment_replies(self) -> DataFrame:
-        return _replies(self.payment_fold)
+        return replies_of(self.payment_fold)
 
     def stock_replies(self) -> DataFrame:
-        return _replies(self.stock_fold)
+        return replies_of(self.stock_fold)
 
 
 def verdict_effects(verdicts: DataFrame, side: Side) -> DataFrame:
@@ -140,7 +139,7 @@ def verdict_effects(verdicts: DataFrame, side: Side) -> DataFrame:
 def apply_effects(table: DataFrame, closing: DataFrame, effects: DataFrame, side: Side) -> DataFrame:
     """The entity table with closing balances, then commits and releases, applied."""
     a, r = side.available, side.reserved
-    cols = [c for c in table.columns]
+    cols = list(table.columns)
     joined = (
         table.join(closing.withColumnRenamed(a, "_ca").withColumnRenamed(r, "_cr"), "id", "left")
         .join(effects, "id", "left")
@@ -152,17 +151,39 @@ def apply_effects(table: DataFrame, closing: DataFrame, effects: DataFrame, side
     return joined.select(*[new_a.alias(a) if c == a else new_r.alias(r) if c == r else F.col(c) for c in cols])
 
 
+def with_closing(table: DataFrame, closing: DataFrame, side: Side) -> DataFrame:
+    """The entity table with each entity's closing balances from a fold, others unchanged."""
+    a, r = side.available, side.reserved
+    joined = table.join(closing.withColumnRenamed(a, "_ca").withColumnRenamed(r, "_cr"), "id", "left")
+    return joined.select(
+        *[
+            F.coalesce(F.col("_ca"), F.col(a)).alias(a) if c == a
+            else F.coalesce(F.col("_cr"), F.col(r)).alias(r) if c == r
+            else F.col(c)
+            for c in table.columns
+        ]
+    )
+
+
 def burst_settlement(
     order_log: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     *,
     bound_seconds: float = DEFAULT_BOUND_SECONDS,
+    materialize: bool = False,
 ) -> Settlement:
-    """Settle the whole log under the burst schedule."""
+    """Settle the whole log under the burst schedule.
+
+    With ``materialize`` the two folds are written once to the checkpoint
+    folder, so that reports reading several outputs do not fold twice.
+    """
     pay_fold = fold(order_log, customers, PAYMENT, _FOLD_COLUMNS, emit_closing=True)
     stock_fold = fold(order_log, products, STOCK, _FOLD_COLUMNS, emit_closing=True)
-    verdicts = verdicts_of(_replies(pay_fold), _replies(stock_fold), bound_seconds)
+    if materialize:
+        pay_fold = cut_lineage(pay_fold)
+        stock_fold = cut_lineage(stock_fold)
+    verdicts = verdicts_of(replies_of(pay_fold), replies_of(stock_fold), bound_seconds)
     new_customers = apply_effects(
         customers, closing_balances(pay_fold, PAYMENT), verdict_effects(verdicts, PAYMENT), PAYMENT
     )
