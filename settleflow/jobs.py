@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settleflow.operators import replies, views
+from settleflow.operators import edits, replies, views
 from settleflow.operators.ledger import PAYMENT, STOCK, closing_balances, ledger_rows, run_ledger
 from settleflow.plans import reports, settlement
 from settleflow.sources import sinks, topics
@@ -298,3 +298,55 @@ def publish_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     records = topics.verdict_records(_burst(spark, folder).verdicts)
     sinks.append_log(records, os.path.join(new_folder(spark, "verdict_log"), "orders"), ["topic", "key", "value"])
     return records
+
+
+# ---------------------------------------------------------------- table maintenance
+
+
+def _edit_job(spark: SparkSession, folder: str, kind: str, methods: tuple[str, ...]) -> DataFrame:
+    """Apply edit requests of ``methods`` and write the next snapshot plus a report of refused edits."""
+    t = Tables(spark, folder)
+    if kind == "customers":
+        table, edit_rows, spec = t.customer_accounts, t.account_edits, edits.CUSTOMER_TABLE
+    else:
+        table, edit_rows, spec = t.product_stock, t.stock_edits, edits.PRODUCT_TABLE
+    run = new_folder(spark, f"{spec.name}_edits")
+    if methods == ("DELETE",):
+        result = edits.delete_rows(table, edit_rows)
+    else:
+        result = edits.apply_edits(table, edit_rows, spec, methods=methods)
+        refused = edits.refused_edits(edit_rows.where(F.col("method").isin(*methods)), spec)
+        sinks.write_snapshot(refused, os.path.join(run, "refused"), sort_by=None)
+    return sinks.write_snapshot(result, os.path.join(run, spec.name))
+
+
+def save_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return _edit_job(spark, folder, "customers", ("POST",))
+
+
+def save_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _edit_job(spark, folder, "products", ("POST",))
+
+
+def replace_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return _edit_job(spark, folder, "customers", ("PUT",))
+
+
+def replace_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _edit_job(spark, folder, "products", ("PUT",))
+
+
+def delete_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return _edit_job(spark, folder, "customers", ("DELETE",))
+
+
+def delete_products(spark: SparkSession, folder: str) -> DataFrame:
+    return _edit_job(spark, folder, "products", ("DELETE",))
+
+
+def apply_account_edits(spark: SparkSession, folder: str) -> DataFrame:
+    return _edit_job(spark, folder, "customers", ("POST", "PUT", "DELETE"))
+
+
+def apply_stock_edits(spark: SparkSession, folder: str) -> DataFrame:
+    return _edit_job(spark, folder, "products", ("POST", "PUT", "DELETE"))

@@ -226,3 +226,40 @@ def serial(log, customers, products):
             verdicts.append(v)
             apply_verdict(cbal, pbal, v)
     return verdicts, cbal, pbal
+
+
+def apply_edits(table: list[dict], edits: list[dict], text: tuple, amounts: tuple, kept: tuple, methods: tuple):
+    """Apply edits one at a time in edit_seq order; returns {id: row}."""
+    rows = {r["id"]: dict(r) for r in table}
+    high = max(rows) if rows else 0
+    fields = [*text, *amounts]
+
+    def body(e):
+        return {c: (e[c] if e[c] is not None else 0) if c in amounts else e[c] for c in fields}
+
+    def save(e):
+        nonlocal high
+        b = e["id"]
+        if b is not None and b in rows:
+            rows[b].update(body(e))
+        else:
+            high += 1
+            rows[high] = {"id": high, **body(e)}
+
+    for e in sorted(distinct(edits), key=lambda x: x["edit_seq"]):
+        m = e["method"]
+        if m not in methods:
+            continue
+        if m in ("POST", "PUT") and any(e[c] is not None and len(e[c]) > 255 for c in text):
+            continue
+        if m == "POST":
+            save(e)
+        elif m == "PUT":
+            t = e["target_id"]
+            if t is not None and t in rows:
+                rows[t].update({c: v for c, v in body(e).items() if c not in kept})
+            else:
+                save(e)
+        elif m == "DELETE":
+            rows.pop(e["target_id"], None)
+    return rows
