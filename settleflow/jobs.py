@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settleflow.operators import edits, replies, views
+from settleflow.operators import conform, edits, generate, intake, replies, views
 from settleflow.operators.ledger import PAYMENT, STOCK, closing_balances, ledger_rows, run_ledger
 from settleflow.plans import reports, settlement
 from settleflow.sources import sinks, topics
@@ -350,3 +350,69 @@ def apply_account_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_stock_edits(spark: SparkSession, folder: str) -> DataFrame:
     return _edit_job(spark, folder, "products", ("POST", "PUT", "DELETE"))
+
+
+def conform_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Check both tables and the edit bodies; write valid rows and the violation report."""
+    t = Tables(spark, folder)
+    parts = [
+        conform.table_violations(t.customer_accounts, "customer_accounts", edits.CUSTOMER_TABLE),
+        conform.table_violations(t.product_stock, "product_stock", edits.PRODUCT_TABLE),
+        conform.edit_violations(t.account_edits, "account_edits", edits.CUSTOMER_TABLE),
+        conform.edit_violations(t.stock_edits, "stock_edits", edits.PRODUCT_TABLE),
+    ]
+    violations = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3]).distinct()
+    run = new_folder(spark, "conform")
+    for name, table, spec in (
+        ("customer_accounts", t.customer_accounts, edits.CUSTOMER_TABLE),
+        ("product_stock", t.product_stock, edits.PRODUCT_TABLE),
+    ):
+        conform.valid_rows(table, spec).write.mode("ignore").parquet(os.path.join(run, name))
+    return sinks.write_snapshot(violations, os.path.join(run, "violations"), sort_by=None)
+
+
+# ---------------------------------------------------------------- intake and generators
+
+
+def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.assign_ids(Tables(spark, folder).order_requests)
+
+
+def submit_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Number the waiting requests after the log and append them to an intake folder."""
+    t = Tables(spark, folder)
+    return intake.submit(spark, t.order_requests, t.order_log, new_folder(spark, "intake"))
+
+
+def order_log_union(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored log followed by the newly submitted orders, nothing removed."""
+    t = Tables(spark, folder)
+    return t.order_log.unionByName(submit_orders(spark, folder))
+
+
+SAMPLE_ORDERS, SAMPLE_CUSTOMERS, SAMPLE_PRODUCTS, SEED = 50, 20, 100, 42
+
+
+def generate_orders(spark: SparkSession, folder: str, n: int = SAMPLE_ORDERS, seed: int = SEED) -> DataFrame:
+    """``n`` generated orders after the log's marks, appended to a generator log folder."""
+    key_mark, seq_mark = intake.high_water_marks(Tables(spark, folder).order_log)
+    rows = generate.generate_orders(spark, n, seed, key_mark, seq_mark)
+    return sinks.write_snapshot(rows, os.path.join(new_folder(spark, "generated"), "order_log"), sort_by="seq")
+
+
+def _generate_entities(spark, folder, name, make, n, seed) -> DataFrame:
+    table = Tables(spark, folder).__getattr__(name)
+    mark = int(table.agg(F.max("id")).collect()[0][0] or 0)
+    rows = make(spark, n, seed, mark)
+    run = new_folder(spark, f"generated_{name}")
+    written = sinks.write_snapshot(rows, os.path.join(run, "new_rows"))
+    sinks.write_snapshot(table.unionByName(written), os.path.join(run, name))
+    return written
+
+
+def generate_customers(spark: SparkSession, folder: str, n: int = SAMPLE_CUSTOMERS, seed: int = SEED) -> DataFrame:
+    return _generate_entities(spark, folder, "customer_accounts", generate.generate_customers, n, seed)
+
+
+def generate_products(spark: SparkSession, folder: str, n: int = SAMPLE_PRODUCTS, seed: int = SEED) -> DataFrame:
+    return _generate_entities(spark, folder, "product_stock", generate.generate_products, n, seed)
