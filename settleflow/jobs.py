@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from settleflow.operators import conform, edits, generate, intake, replies, views
 from settleflow.operators.ledger import PAYMENT, STOCK, closing_balances, ledger_rows, run_ledger
-from settleflow.plans import reports, settlement
+from settleflow.plans import daily, reports, serial, settlement
 from settleflow.sources import sinks, topics
 from settleflow.sources.tables import Tables
 from settleflow.sources.workspace import new_folder
@@ -416,3 +416,24 @@ def generate_customers(spark: SparkSession, folder: str, n: int = SAMPLE_CUSTOME
 
 def generate_products(spark: SparkSession, folder: str, n: int = SAMPLE_PRODUCTS, seed: int = SEED) -> DataFrame:
     return _generate_entities(spark, folder, "product_stock", generate.generate_products, n, seed)
+
+
+# ---------------------------------------------------------------- other schedules
+
+
+def order_saga_serial(spark: SparkSession, folder: str) -> DataFrame:
+    """Serial settlement: verdicts, with the final customer and product snapshots written."""
+    t = Tables(spark, folder)
+    result = serial.serial_settlement(t.order_log, t.customer_accounts, t.product_stock)
+    run = new_folder(spark, "order_saga_serial")
+    sinks.write_snapshot(result.customers, os.path.join(run, "customer_accounts"))
+    sinks.write_snapshot(result.products, os.path.join(run, "product_stock"))
+    return sinks.write_snapshot(result.verdicts, os.path.join(run, "verdicts"), sort_by=None)
+
+
+def daily_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Burst settlement once per UTC day, each day starting from the previous day's tables."""
+    t = Tables(spark, folder)
+    return daily.daily_settlement(
+        spark, t.order_log, t.customer_accounts, t.product_stock, new_folder(spark, "daily")
+    )

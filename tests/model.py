@@ -263,3 +263,19 @@ def apply_edits(table: list[dict], edits: list[dict], text: tuple, amounts: tupl
         elif m == "DELETE":
             rows.pop(e["target_id"], None)
     return rows
+
+
+def daily(log, customers, products):
+    """Burst settlement per UTC day, carrying the tables forward."""
+    by_day: dict = {}
+    for e in distinct(log):
+        by_day.setdefault(pd.Timestamp(e["ts"]).tz_convert("UTC").date(), []).append(e)
+    cust = [dict(c) for c in customers]
+    prod = [dict(p) for p in products]
+    out = []
+    for day in sorted(by_day):
+        _, _, verdicts, cbal, pbal = burst(by_day[day], cust, prod)
+        out += [dict(v, day=day) for v in verdicts]
+        cust = [dict(c, amount_available=cbal[c["id"]][0], amount_reserved=cbal[c["id"]][1]) for c in cust]
+        prod = [dict(p, available_items=pbal[p["id"]][0], reserved_items=pbal[p["id"]][1]) for p in prod]
+    return out

@@ -79,3 +79,34 @@ def test_outcome_counts_sum_to_verdicts(spark, folder):
     counts = spark_rows(jobs.saga_outcome_counts(spark, folder))
     total = jobs.order_saga(spark, folder).count()
     assert sum(r["verdicts"] for r in counts) == total
+
+
+def test_serial_saga_matches_one_at_a_time_model(spark, folder, inputs):
+    from settleflow.plans.serial import serial_settlement
+    from settleflow.sources.tables import Tables
+
+    log, customers, products = inputs
+    verdicts, cbal, pbal = model.serial(log, customers, products)
+    t = Tables(spark, folder)
+    result = serial_settlement(t.order_log, t.customer_accounts, t.product_stock)
+    cols = ["id", "customer_id", "product_id", "product_count", "price", "status", "source", "ts"]
+    assert_same_rows(spark_rows(result.verdicts), verdicts, ["payment_seq", "stock_seq"], cols)
+    got_c = {r["id"]: [r["amount_available"], r["amount_reserved"]] for r in spark_rows(result.customers)}
+    got_p = {r["id"]: [r["available_items"], r["reserved_items"]] for r in spark_rows(result.products)}
+    assert got_c == cbal
+    assert got_p == pbal
+
+
+def test_daily_settlement_matches_model_and_reruns_cleanly(spark, folder, inputs, tmp_path):
+    from settleflow.plans.daily import daily_settlement
+    from settleflow.sources.tables import Tables
+
+    log, customers, products = inputs
+    expected = model.daily(log, customers, products)
+    t = Tables(spark, folder)
+    out = str(tmp_path / "daily")
+    got = spark_rows(daily_settlement(spark, t.order_log, t.customer_accounts, t.product_stock, out))
+    cols = ["day", "id", "status", "source", "price", "product_count", "ts"]
+    assert_same_rows(got, expected, ["payment_seq", "stock_seq"], cols)
+    again = spark_rows(daily_settlement(spark, t.order_log, t.customer_accounts, t.product_stock, out))
+    assert len(again) == len(got)
