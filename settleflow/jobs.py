@@ -22,6 +22,7 @@ from settleflow.plans import daily, reports, serial, settlement
 from settleflow.sources import sinks, topics
 from settleflow.sources.tables import Tables
 from settleflow.sources.workspace import new_folder
+from settleflow.streaming import ledger_stream
 
 CUSTOMER_TEXT = ["first_name", "last_name", "address"]
 PRODUCT_TEXT = ["code", "name", "color"]
@@ -437,3 +438,25 @@ def daily_settlement(spark: SparkSession, folder: str) -> DataFrame:
     return daily.daily_settlement(
         spark, t.order_log, t.customer_accounts, t.product_stock, new_folder(spark, "daily")
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_ledger(spark: SparkSession, folder: str, side) -> DataFrame:
+    t = Tables(spark, folder)
+    entities = t.customer_accounts if side is PAYMENT else t.product_stock
+    run = new_folder(spark, f"stream_{side.name.lower()}_ledger")
+    events = ledger_stream.read_log_stream(spark, folder)
+    return ledger_stream.run_ledger_stream(
+        spark, events, entities, side, os.path.join(run, "out"), os.path.join(run, "checkpoint")
+    )
+
+
+def stream_payment_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment ledger as a streaming query over the order log, run until caught up."""
+    return _stream_ledger(spark, folder, PAYMENT)
+
+
+def stream_stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_ledger(spark, folder, STOCK)
