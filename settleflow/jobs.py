@@ -22,7 +22,8 @@ from settleflow.plans import daily, reports, serial, settlement
 from settleflow.sources import sinks, topics
 from settleflow.sources.tables import Tables
 from settleflow.sources.workspace import new_folder
-from settleflow.streaming import ledger_stream
+from settleflow.schemas import REPLY_LOG, TOPIC_RECORDS
+from settleflow.streaming import ledger_stream, reply_stream
 
 CUSTOMER_TEXT = ["first_name", "last_name", "address"]
 PRODUCT_TEXT = ["code", "name", "color"]
@@ -460,3 +461,52 @@ def stream_payment_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_ledger(spark, folder, STOCK)
+
+
+def stream_reply_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts emitted by the continuous reply join over the reply log."""
+    run = new_folder(spark, "stream_reply_join")
+    replies = reply_stream.read_table_stream(spark, folder, "reply_log", REPLY_LOG)
+    return reply_stream.run_reply_join_stream(
+        spark, replies, os.path.join(run, "out"), os.path.join(run, "checkpoint")
+    )
+
+
+def stream_late_replies(spark: SparkSession, folder: str, parts: int = 4) -> DataFrame:
+    """The reply join fed in log order over many micro-batches, so late pairs past the allowance drop."""
+    run = new_folder(spark, "stream_late_replies")
+    source = os.path.join(run, "source")
+    sinks.write_in_order(Tables(spark, folder).reply_log, "seq", parts, source)
+    replies = spark.readStream.schema(REPLY_LOG).option("maxFilesPerTrigger", 1).parquet(source + "/*")
+    return reply_stream.run_reply_join_stream(
+        spark, replies, os.path.join(run, "out"), os.path.join(run, "checkpoint")
+    )
+
+
+def _order_state_run(spark: SparkSession, folder: str) -> str:
+    run = new_folder(spark, "stream_latest_order_state")
+    checkpoint = os.path.join(run, "checkpoint")
+    log = ledger_stream.read_log_stream(spark, folder)
+    reply_stream.run_order_state_stream(spark, log, os.path.join(run, "out"), checkpoint)
+    return checkpoint
+
+
+def stream_latest_order_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The continuously maintained latest-state view after reading the whole log."""
+    return reply_stream.read_order_state(spark, _order_state_run(spark, folder))
+
+
+def scan_order_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Values held in the view's state store, without their keys, from every partition."""
+    state = reply_stream.read_order_state(spark, _order_state_run(spark, folder))
+    return state.select("id", "customer_id", "product_id", "product_count", "price", "status", "source")
+
+
+def stream_ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of all three topics decoded by the continuous ingest, tagged with their topic."""
+    run = new_folder(spark, "stream_ingest")
+    records = reply_stream.read_table_stream(spark, folder, "topic_records", TOPIC_RECORDS)
+    typed, _ = reply_stream.run_ingest_stream(
+        spark, records, os.path.join(run, "out"), os.path.join(run, "checkpoint")
+    )
+    return typed

@@ -68,3 +68,25 @@ def append_new_keys_multi(df: DataFrame, path: str, keys: list[str]) -> DataFram
 
 def join_path(*parts: str) -> str:
     return os.path.join(*parts)
+
+
+def write_in_order(df: DataFrame, order_col: str, parts: int, dest: str) -> list[str]:
+    """Write ``df`` as ``parts`` folders of consecutive ``order_col`` ranges, oldest first.
+
+    A file stream source reading ``dest`` with ``maxFilesPerTrigger=1`` then
+    replays the table in log order over several micro-batches. Range bounds
+    come from approximate quantiles, so no row is dropped or repeated.
+    """
+    bounds = sorted(set(df.approxQuantile(order_col, [i / parts for i in range(1, parts)], 0.001)))
+    edges = [None, *bounds, None]
+    written = []
+    for i in range(len(edges) - 1):
+        cond = F.lit(True)
+        if edges[i] is not None:
+            cond = cond & (F.col(order_col) > F.lit(edges[i]))
+        if edges[i + 1] is not None:
+            cond = cond & (F.col(order_col) <= F.lit(edges[i + 1]))
+        path = os.path.join(dest, f"part{i:05d}")
+        df.where(cond).coalesce(1).write.parquet(path)
+        written.append(path)
+    return written

@@ -42,7 +42,8 @@ def _text_field_ok(obj: Column, field: str) -> Column:
     return kind.isNull() | kind.isin("STRING", "VOID")
 
 
-def _checked(records: DataFrame) -> DataFrame:
+def check_records(records: DataFrame) -> DataFrame:
+    """Add ``_ok`` (the record is readable) and ``_p`` (its parsed fields)."""
     text = F.col("value").cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     obj = F.variant_get(wrapped, "$[0]", "variant")
@@ -67,7 +68,11 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def decode_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw records into typed rows (all topics, tagged) and rejects (raw, unchanged)."""
-    checked = _checked(distinct_records(records))
+    return split_checked(check_records(distinct_records(records)))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed rows and raw rejects of records marked by :func:`check_records`."""
     deletion = F.col("value").isNull()
 
     def body(name: str, wire: str) -> Column:

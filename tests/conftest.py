@@ -20,6 +20,7 @@ def spark():
         .appName("settleflow-tests")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
         .config("spark.sql.streaming.stateStore.providerClass",

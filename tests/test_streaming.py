@@ -57,3 +57,41 @@ def test_stream_stock_ledger_job_equals_batch(spark, folder):
     cols = ["id", "product_id", "status", "reply", "available_items", "reserved_items", "error"]
     assert_same_rows(got, expected, ["seq"], cols)
     assert STOCK.name == "STOCK"
+
+
+def _by(rows, key):
+    return sorted(rows, key=lambda r: tuple((r[k] is None, r[k]) for k in key))
+
+
+def test_stream_reply_join_equals_batch_verdicts(spark, folder):
+    got = spark_rows(jobs.stream_reply_join(spark, folder))
+    expected = spark_rows(jobs.reply_verdicts(spark, folder))
+    cols = ["id", "customer_id", "product_id", "product_count", "price", "status", "source", "ts"]
+    assert_same_rows(got, expected, ["payment_seq", "stock_seq"], cols)
+
+
+def test_late_replies_never_duplicate_or_alter(spark, folder):
+    got = spark_rows(jobs.stream_late_replies(spark, folder))
+    expected = {(r["payment_seq"], r["stock_seq"]): r for r in spark_rows(jobs.reply_verdicts(spark, folder))}
+    keys = [(r["payment_seq"], r["stock_seq"]) for r in got]
+    assert len(keys) == len(set(keys))
+    for r in got:
+        assert r == expected[(r["payment_seq"], r["stock_seq"])]
+
+
+def test_stream_order_state_equals_batch_view(spark, folder):
+    got = spark_rows(jobs.stream_latest_order_state(spark, folder))
+    expected = spark_rows(jobs.latest_order_state(spark, folder))
+    cols = ["seq", "ts", "id", "customer_id", "product_id", "product_count", "price", "status", "source"]
+    assert_same_rows(got, expected, ["key"], cols)
+    assert jobs.scan_order_state(spark, folder).count() == len(expected)
+
+
+def test_stream_ingest_equals_batch_decode(spark, folder):
+    got = spark_rows(jobs.stream_ingest_orders(spark, folder))
+    expected = []
+    for topic, job in (("orders", jobs.ingest_orders), ("payment-orders", jobs.ingest_payment_replies),
+                       ("stock-orders", jobs.ingest_stock_replies)):
+        expected += [dict(r, topic=topic) for r in spark_rows(job(spark, folder))]
+    cols = ["key", "ts", "id", "customer_id", "product_id", "product_count", "price", "status", "source"]
+    assert_same_rows(got, expected, ["topic", "partition", "offset"], cols)
