@@ -23,7 +23,7 @@ from settleflow.sources import sinks, topics
 from settleflow.sources.tables import Tables
 from settleflow.sources.workspace import new_folder
 from settleflow.schemas import REPLY_LOG, TOPIC_RECORDS
-from settleflow.streaming import ledger_stream, reply_stream
+from settleflow.streaming import ledger_stream, reply_stream, saga_loop
 
 CUSTOMER_TEXT = ["first_name", "last_name", "address"]
 PRODUCT_TEXT = ["code", "name", "color"]
@@ -510,3 +510,12 @@ def stream_ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
         spark, records, os.path.join(run, "out"), os.path.join(run, "checkpoint")
     )
     return typed
+
+
+def stream_order_saga(spark: SparkSession, folder: str) -> DataFrame:
+    """The settlement loop as three linked streaming queries, drained once; returns its verdicts."""
+    t = Tables(spark, folder)
+    loop = saga_loop.SagaLoop(
+        spark, new_folder(spark, "stream_order_saga"), folder, t.customer_accounts, t.product_stock
+    )
+    return loop.drain()

@@ -21,6 +21,14 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) on its file system if absent."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hadoop_path)
+
+
 def write_snapshot(df: DataFrame, path: str, *, sort_by: str | None = "id") -> DataFrame:
     """Write ``df`` as a new snapshot folder and return a DataFrame reading it.
 

@@ -95,3 +95,23 @@ def test_stream_ingest_equals_batch_decode(spark, folder):
         expected += [dict(r, topic=topic) for r in spark_rows(job(spark, folder))]
     cols = ["key", "ts", "id", "customer_id", "product_id", "product_count", "price", "status", "source"]
     assert_same_rows(got, expected, ["topic", "partition", "offset"], cols)
+
+
+def test_drained_loop_equals_burst_settlement(spark, folder, tmp_path):
+    from settleflow.streaming.saga_loop import SagaLoop
+
+    t = Tables(spark, folder)
+    loop = SagaLoop(spark, str(tmp_path / "loop"), folder, t.customer_accounts, t.product_stock)
+    got = spark_rows(loop.drain())
+    expected = spark_rows(jobs.order_saga(spark, folder))
+    cols = ["id", "customer_id", "product_id", "product_count", "price", "status", "source", "ts"]
+    assert_same_rows(got, expected, ["payment_seq", "stock_seq"], cols)
+    final = {r["id"]: r for r in spark_rows(jobs.saga_customer_balances(spark, folder))}
+    for r in spark_rows(loop.balances(PAYMENT)):
+        assert (r["amount_available"], r["amount_reserved"]) == (
+            final[r["id"]]["amount_available"], final[r["id"]]["amount_reserved"]), r
+    final_p = {r["id"]: r for r in spark_rows(jobs.saga_product_stock(spark, folder))}
+    for r in spark_rows(loop.balances(STOCK)):
+        assert (r["available_items"], r["reserved_items"]) == (
+            final_p[r["id"]]["available_items"], final_p[r["id"]]["reserved_items"]), r
+    assert len(spark_rows(loop.drain())) == len(got)
