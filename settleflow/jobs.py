@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from settleflow.operators import conform, edits, generate, intake, replies, views
 from settleflow.operators.ledger import PAYMENT, STOCK, closing_balances, ledger_rows, run_ledger
-from settleflow.plans import daily, reports, serial, settlement
+from settleflow.plans import daily, edited_ledgers, reports, serial, settlement
 from settleflow.sources import sinks, topics
 from settleflow.sources.tables import Tables
 from settleflow.sources.workspace import new_folder
@@ -519,3 +519,11 @@ def stream_order_saga(spark: SparkSession, folder: str) -> DataFrame:
         spark, new_folder(spark, "stream_order_saga"), folder, t.customer_accounts, t.product_stock
     )
     return loop.drain()
+
+
+def ledger_with_table_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Both ledgers while customers and products are edited; each edit reaches later events."""
+    t = Tables(spark, folder)
+    return edited_ledgers.ledgers_with_table_edits(
+        t.order_log, t.customer_accounts, t.account_edits, t.product_stock, t.stock_edits
+    )

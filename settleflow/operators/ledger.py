@@ -57,8 +57,9 @@ STOCK = Side("STOCK", "product_id", "product_count", "available_items", "reserve
 NOOP, RESERVE, COMMIT, RELEASE = 0, 1, 2, 3
 # Reply codes produced by the fold.
 NO_REPLY, ACCEPT, REJECT = 0, 1, 2
-# Row kinds inside the fold's input and output.
-OPENING, EVENT, CLOSING = 0, 1, 2
+# Row kinds inside the fold's input and output. OPENING sets an entity's
+# balances (also mid-stream, for a table edit); DROP removes the entity.
+OPENING, EVENT, CLOSING, DROP = 0, 1, 2, 3
 
 
 def action(side: Side, status: Column | None = None, source: Column | None = None) -> Column:
@@ -131,6 +132,9 @@ def _fold_partition(batches, emit_closing: bool, passthrough: list[str]):
             if kind[i] == OPENING:
                 a, r, have = a0[i], r0[i], True
                 continue
+            if kind[i] == DROP:
+                have = False
+                continue
             s = seq[i]
             if s == last_seq:
                 continue
@@ -249,6 +253,68 @@ def fold(
     )
 
 
+def fold_with_controls(
+    events: DataFrame,
+    openings: DataFrame,
+    controls: DataFrame,
+    side: Side,
+    passthrough: list[str],
+    position: Column,
+    *,
+    emit_closing: bool = False,
+) -> DataFrame:
+    """The ledger fold with table edits interleaved as control rows.
+
+    ``controls`` has ``id``, ``_pos``, ``effect`` (``"write"`` sets the
+    balances from the side's columns, ``"delete"`` removes the entity) and the
+    side's balance columns. Events are placed by ``position``; at an equal
+    position a control row comes first. Openings come before everything.
+    """
+    ev = events.where(F.col(side.key).isNotNull()).select(
+        F.col(side.key).cast("long").alias("_k"),
+        position.cast("long").alias("_pos"),
+        F.lit(1).cast("byte").alias("_lane"),
+        F.lit(EVENT).cast("byte").alias("_o"),
+        action(side).alias("_act"),
+        F.coalesce(F.col(side.qty).cast("long"), F.lit(0).cast("long")).alias("_q"),
+        *[F.col(c) for c in passthrough],
+    )
+    op = openings.select(
+        F.col("id").cast("long").alias("_k"),
+        F.lit(-(2**63)).cast("long").alias("_pos"),
+        F.lit(0).cast("byte").alias("_lane"),
+        F.lit(OPENING).cast("byte").alias("_o"),
+        F.col(side.available).cast("long").alias("_a0"),
+        F.col(side.reserved).cast("long").alias("_r0"),
+    ).where(F.col("_k").isNotNull())
+    ctl = controls.select(
+        F.col("id").cast("long").alias("_k"),
+        F.col("_pos").cast("long").alias("_pos"),
+        F.lit(0).cast("byte").alias("_lane"),
+        F.col("edit_seq").cast("long").alias("seq"),
+        F.when(F.col("effect") == "delete", F.lit(DROP)).otherwise(F.lit(OPENING)).cast("byte").alias("_o"),
+        F.col(side.available).cast("long").alias("_a0"),
+        F.col(side.reserved).cast("long").alias("_r0"),
+    ).where(F.col("_k").isNotNull())
+    merged = ev.unionByName(op, allowMissingColumns=True).unionByName(ctl, allowMissingColumns=True)
+    in_fields = {f.name: f for f in merged.schema.fields}
+    out_schema = StructType(
+        [StructField("_k", LongType(), True), StructField("_o", ByteType(), True)]
+        + [in_fields[c] for c in passthrough]
+        + _FOLD_FIELDS
+    )
+    cols = list(passthrough)
+
+    def run(batches):
+        return _fold_partition(batches, emit_closing, cols)
+
+    return (
+        merged.repartition(F.col("_k"))
+        .sortWithinPartitions("_k", "_pos", "_lane", "seq")
+        .mapInArrow(run, out_schema)
+    )
+
+
 LEDGER_PASSTHROUGH = ["seq", "key", "id", "customer_id", "product_id", "status", "source", "price", "product_count", "ts"]
 
 

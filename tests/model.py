@@ -228,8 +228,13 @@ def serial(log, customers, products):
     return verdicts, cbal, pbal
 
 
-def apply_edits(table: list[dict], edits: list[dict], text: tuple, amounts: tuple, kept: tuple, methods: tuple):
-    """Apply edits one at a time in edit_seq order; returns {id: row}."""
+def apply_edits(table: list[dict], edits: list[dict], text: tuple, amounts: tuple, kept: tuple, methods: tuple,
+                effects: list | None = None):
+    """Apply edits one at a time in edit_seq order; returns {id: row}.
+
+    When ``effects`` is a list, each applied write or delete is appended to it
+    as (id, edit) with the row after the edit, or None for a delete.
+    """
     rows = {r["id"]: dict(r) for r in table}
     high = max(rows) if rows else 0
     fields = [*text, *amounts]
@@ -242,9 +247,13 @@ def apply_edits(table: list[dict], edits: list[dict], text: tuple, amounts: tupl
         b = e["id"]
         if b is not None and b in rows:
             rows[b].update(body(e))
+            target = b
         else:
             high += 1
             rows[high] = {"id": high, **body(e)}
+            target = high
+        if effects is not None:
+            effects.append((target, e, dict(rows[target])))
 
     for e in sorted(distinct(edits), key=lambda x: x["edit_seq"]):
         m = e["method"]
@@ -258,9 +267,13 @@ def apply_edits(table: list[dict], edits: list[dict], text: tuple, amounts: tupl
             t = e["target_id"]
             if t is not None and t in rows:
                 rows[t].update({c: v for c, v in body(e).items() if c not in kept})
+                if effects is not None:
+                    effects.append((t, e, dict(rows[t])))
             else:
                 save(e)
         elif m == "DELETE":
+            if effects is not None and e["target_id"] in rows:
+                effects.append((e["target_id"], e, None))
             rows.pop(e["target_id"], None)
     return rows
 
@@ -279,3 +292,25 @@ def daily(log, customers, products):
         cust = [dict(c, amount_available=cbal[c["id"]][0], amount_reserved=cbal[c["id"]][1]) for c in cust]
         prod = [dict(p, available_items=pbal[p["id"]][0], reserved_items=pbal[p["id"]][1]) for p in prod]
     return out
+
+
+def edited_ledger(log, table, edits, side: SideSpec, text, amounts, kept):
+    """The ledger with edits placed on the events' time line (edits first at equal times)."""
+    effects: list = []
+    apply_edits(table, edits, text, amounts, kept, ("POST", "PUT", "DELETE"), effects)
+    line = [(micros(e["ts"]), 1, e["seq"], "event", e) for e in distinct(log) if e[side.key] is not None]
+    line += [(micros(e["ts"]), 0, e["edit_seq"], "edit", (k, row)) for k, e, row in effects]
+    line.sort(key=lambda x: (x[0], x[1], x[2]))
+    bal = opening(table, side)
+    out = []
+    for _, _, _, kind, item in line:
+        if kind == "edit":
+            k, row = item
+            if row is None:
+                bal.pop(k, None)
+            else:
+                bal[k] = [row[side.available], row[side.reserved]]
+            continue
+        reply, a, r, err = step(bal, side, item)
+        out.append(dict(item, reply=reply, a=a, r=r, error=err))
+    return out

@@ -40,3 +40,18 @@ def test_edits_match_sequential_model(spark, folder, case, kind):
     for k, row in expected.items():
         for c in [*text, *amounts]:
             assert actual[k][c] == row[c], (k, c, actual[k][c], row[c])
+
+
+def test_ledger_with_table_edits_matches_model(spark, folder):
+    log = model.rows(read_pandas(folder, "order_log"))
+    rows = spark_rows(jobs.ledger_with_table_edits(spark, folder))
+    for (who, table_name, edits_name, text, amounts, kept), side in zip(CASES, (model.PAY, model.STK)):
+        table = model.rows(read_pandas(folder, table_name))
+        edit_rows = model.rows(read_pandas(folder, edits_name))
+        expected = model.edited_ledger(log, table, edit_rows, side, text, amounts, kept)
+        got = {r["seq"]: r for r in rows if r["ledger"] == side.name}
+        assert len(got) == len(expected)
+        for e in expected:
+            g = got[e["seq"]]
+            assert (g["reply"], g["available"], g["reserved"], g["error"]) == (e["reply"], e["a"], e["r"], e["error"]), (
+                side.name, e["seq"], g, e)
