@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql.types import BooleanType, ByteType, LongType, StructField, StructType
 
+from settleflow.operators.hot_keys import hot_keys, split_hot
+
 # The fold runs on executors; ship this module's code with the task so that
 # executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -207,6 +209,7 @@ def fold(
     *,
     act: Column | None = None,
     emit_closing: bool = False,
+    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Run the ledger rule over ``events`` starting from ``openings``.
 
@@ -214,6 +217,10 @@ def fold(
     ``source``; rows with a null key are not events of this side. ``openings``
     holds ``id`` and the side's available and reserved columns, one row per
     entity. ``act`` overrides the per-event action (see :func:`action`).
+    ``passthrough`` must include ``seq``.
+
+    Hot entities have their all-accept prefix settled in parallel first (see
+    :mod:`settleflow.operators.hot_keys`); only the rest is folded in order.
 
     Returns the passthrough columns plus ``_k`` (entity key), ``_o`` (1 for an
     event, 2 for an entity's closing balance), ``_reply`` (0 none, 1 accept,
@@ -223,18 +230,33 @@ def fold(
     act = action(side) if act is None else act
     ev = events.where(F.col(side.key).isNotNull()).select(
         F.col(side.key).cast("long").alias("_k"),
-        F.lit(EVENT).cast("byte").alias("_o"),
         act.alias("_act"),
         F.coalesce(F.col(side.qty).cast("long"), F.lit(0).cast("long")).alias("_q"),
         *[F.col(c) for c in passthrough],
     )
     op = openings.select(
         F.col("id").cast("long").alias("_k"),
-        F.lit(OPENING).cast("byte").alias("_o"),
         F.col(side.available).cast("long").alias("_a0"),
         F.col(side.reserved).cast("long").alias("_r0"),
     ).where(F.col("_k").isNotNull())
-    merged = ev.unionByName(op, allowMissingColumns=True)
+    keys = hot_keys(ev) if split_hot_keys else []
+    if not keys:
+        return _sequential_fold(ev, op, passthrough, emit_closing)
+    settled, suffix, suffix_openings = split_hot(ev, op, keys, passthrough)
+    folded = _sequential_fold(
+        ev.where(~F.col("_k").isin(keys)).unionByName(suffix),
+        op.where(~F.col("_k").isin(keys)).unionByName(suffix_openings),
+        passthrough,
+        emit_closing,
+    )
+    return folded.unionByName(settled.withColumn("_o", F.lit(EVENT).cast("byte")).select(*folded.columns))
+
+
+def _sequential_fold(ev: DataFrame, op: DataFrame, passthrough: list[str], emit_closing: bool) -> DataFrame:
+    """One hash exchange on the key, a sort by (key, seq), and the streaming fold."""
+    merged = ev.withColumn("_o", F.lit(EVENT).cast("byte")).unionByName(
+        op.withColumn("_o", F.lit(OPENING).cast("byte")), allowMissingColumns=True
+    )
     in_fields = {f.name: f for f in merged.schema.fields}
     out_schema = StructType(
         [StructField("_k", LongType(), True), StructField("_o", ByteType(), True)]

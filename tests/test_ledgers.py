@@ -110,3 +110,28 @@ def test_daily_settlement_matches_model_and_reruns_cleanly(spark, folder, inputs
     assert_same_rows(got, expected, ["payment_seq", "stock_seq"], cols)
     again = spark_rows(daily_settlement(spark, t.order_log, t.customer_accounts, t.product_stock, out))
     assert len(again) == len(got)
+
+
+@pytest.mark.parametrize("side", [model.PAY, model.STK])
+def test_hot_key_prefix_split_is_exact(spark, folder, inputs, side):
+    """Force every busy entity through the parallel prefix path, in small chunks."""
+    log, customers, products = inputs
+    entities = customers if side is model.PAY else products
+    spark.conf.set("spark.settleflow.ledger.hotKeyRows", "20")
+    spark.conf.set("spark.settleflow.ledger.chunkRows", "7")
+    try:
+        job = jobs.payment_ledger if side is model.PAY else jobs.stock_ledger
+        actual = spark_rows(job(spark, folder))
+        verdicts = spark_rows(jobs.order_saga(spark, folder))
+        balances = spark_rows(jobs.saga_customer_balances(spark, folder))
+    finally:
+        spark.conf.unset("spark.settleflow.ledger.hotKeyRows")
+        spark.conf.unset("spark.settleflow.ledger.chunkRows")
+    expected = [
+        {"seq": r["seq"], "reply": r["reply"], side.available: r["a"], side.reserved: r["r"], "error": r["error"]}
+        for r in model.ledger(log, entities, side)
+    ]
+    assert_same_rows(actual, expected, ["seq"], ["reply", side.available, side.reserved, "error"])
+    _, _, burst_verdicts, cbal, _ = model.burst(log, customers, products)
+    assert len(verdicts) == len(burst_verdicts)
+    assert {r["id"]: [r["amount_available"], r["amount_reserved"]] for r in balances} == cbal
