@@ -37,8 +37,12 @@ ACCEPT = 1
 
 HOT_ROWS_CONF = "spark.settleflow.ledger.hotKeyRows"
 CHUNK_ROWS_CONF = "spark.settleflow.ledger.chunkRows"
+MIN_BYTES_CONF = "spark.settleflow.ledger.hotKeyMinBytes"
 DEFAULT_MIN_HOT_ROWS = 1_000_000
 DEFAULT_CHUNK_ROWS = 250_000
+# Below this estimated input size one task folds any key quickly, so the
+# extra counting pass is not worth it.
+DEFAULT_MIN_BYTES = 256 * 1024 * 1024
 
 
 def _conf_int(df: DataFrame, key: str) -> int | None:
@@ -51,10 +55,16 @@ def hot_keys(events: DataFrame) -> list[int]:
 
     The threshold is the session setting ``spark.settleflow.ledger.hotKeyRows``
     or, by default, the larger of one million rows and one shuffle partition's
-    fair share of all events.
+    fair share of all events. Without a set threshold, inputs that Catalyst
+    estimates below ``spark.settleflow.ledger.hotKeyMinBytes`` (256 MB) are
+    not counted at all.
     """
-    counts = events.groupBy("_k").agg(F.count(F.lit(1)).alias("n"))
     fixed = _conf_int(events, HOT_ROWS_CONF)
+    if fixed is None:
+        min_bytes = _conf_int(events, MIN_BYTES_CONF) or DEFAULT_MIN_BYTES
+        if estimated_bytes(events) < min_bytes:
+            return []
+    counts = events.groupBy("_k").agg(F.count(F.lit(1)).alias("n"))
     floor = fixed if fixed is not None else DEFAULT_MIN_HOT_ROWS
     # One job: the total and the candidates above the floor (at most total / floor keys).
     row = counts.agg(
@@ -68,6 +78,11 @@ def hot_keys(events: DataFrame) -> list[int]:
     return [c["_k"] for c in row["candidates"] if c["n"] > threshold]
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df``'s optimized plan, without running it."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def split_hot(
     ev: DataFrame, op: DataFrame, keys: list[int], passthrough: list[str]
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -28,7 +28,7 @@ from settleflow.operators.ledger import (
     reply_text,
 )
 from settleflow.operators.reply_join import DEFAULT_BOUND_SECONDS, pair_replies, verdicts_from_pairs
-from settleflow.sources.workspace import cut_lineage
+from pyspark import StorageLevel
 
 def replies_of(folded: DataFrame) -> DataFrame:
     """Reply rows of a fold: the event's body with its status replaced by the reply."""
@@ -175,14 +175,15 @@ def burst_settlement(
 ) -> Settlement:
     """Settle the whole log under the burst schedule.
 
-    With ``materialize`` the two folds are written once to the checkpoint
-    folder, so that reports reading several outputs do not fold twice.
+    With ``materialize`` the two folds are persisted (memory, spilling to
+    disk) on first use, so outputs read together do not fold twice; lineage
+    here is short, so a lost block is simply recomputed.
     """
     pay_fold = fold(order_log, customers, PAYMENT, _FOLD_COLUMNS, emit_closing=True)
     stock_fold = fold(order_log, products, STOCK, _FOLD_COLUMNS, emit_closing=True)
     if materialize:
-        pay_fold = cut_lineage(pay_fold)
-        stock_fold = cut_lineage(stock_fold)
+        pay_fold = pay_fold.persist(StorageLevel.MEMORY_AND_DISK)
+        stock_fold = stock_fold.persist(StorageLevel.MEMORY_AND_DISK)
     verdicts = verdicts_of(replies_of(pay_fold), replies_of(stock_fold), bound_seconds)
     new_customers = apply_effects(
         customers, closing_balances(pay_fold, PAYMENT), verdict_effects(verdicts, PAYMENT), PAYMENT
