@@ -270,14 +270,14 @@ def serial_settlement(
             F.col("price").cast("long").alias("_q"),
         )
         pay_fold = cut_lineage(_serial_fold(order_log, pay_eff, customers, PAYMENT))
-        next_p = cut_lineage(_decisions(pay_fold))
+        next_p = _decisions(pay_fold)
         stock_eff = with_decisions(next_p, decided_s).select(
             F.col("product_id").alias("_k"), "pos", "_fseq", "_gseq", "_pv", "_sv",
             F.col("product_count").cast("long").alias("_q"),
         )
         stock_fold = cut_lineage(_serial_fold(order_log, stock_eff, products, STOCK))
-        next_s = cut_lineage(_decisions(stock_fold))
-        changed = _changed(decided_p, next_p) + _changed(decided_s, next_s)
+        next_s = _decisions(stock_fold)
+        changed = _changed(decided_p, next_p, decided_s, next_s)
         decided_p, decided_s = next_p, next_s
         if changed == 0:
             break
@@ -310,11 +310,16 @@ def serial_settlement(
     )
 
 
-def _changed(before: DataFrame, after: DataFrame) -> int:
-    joined = before.select("seq", F.col("reply").alias("_b")).join(
-        after.select("seq", F.col("reply").alias("_a")), "seq", "full"
-    )
-    return joined.where(~F.col("_a").eqNullSafe(F.col("_b"))).limit(1).count()
+def _changed(p_before: DataFrame, p_after: DataFrame, s_before: DataFrame, s_after: DataFrame) -> int:
+    """Whether any decision of either side differs between two rounds (one job)."""
+
+    def diff(before: DataFrame, after: DataFrame) -> DataFrame:
+        joined = before.select("seq", F.col("reply").alias("_b")).join(
+            after.select("seq", F.col("reply").alias("_a")), "seq", "full"
+        )
+        return joined.where(~F.col("_a").eqNullSafe(F.col("_b"))).select("seq")
+
+    return diff(p_before, p_after).unionByName(diff(s_before, s_after)).limit(1).count()
 
 
 __all__ = ["SerialResult", "SerialDidNotSettle", "serial_settlement"]
