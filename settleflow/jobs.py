@@ -527,3 +527,8 @@ def ledger_with_table_edits(spark: SparkSession, folder: str) -> DataFrame:
     return edited_ledgers.ledgers_with_table_edits(
         t.order_log, t.customer_accounts, t.account_edits, t.product_stock, t.stock_edits
     )
+
+
+def hot_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per customer and product, their share, and whether the fold treats them as hot."""
+    return reports.hot_entities(Tables(spark, folder).order_log)

@@ -71,13 +71,19 @@ def hot_keys(events: DataFrame) -> list[int]:
         F.sum("n").alias("total"),
         F.collect_list(F.when(F.col("n") > floor, F.struct("_k", "n"))).alias("candidates"),
     ).collect()[0]
-    threshold = floor
-    if fixed is None:
-        partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        threshold = max(floor, (row["total"] or 0) // max(partitions, 1))
+    threshold = hot_threshold(events.sparkSession, row["total"] or 0)
     return [c["_k"] for c in row["candidates"] if c["n"] > threshold]
 
 
+def hot_threshold(spark, total: int) -> int:
+    """Rows above which an entity is hot: the set threshold, or max(1M, total / shuffle partitions)."""
+    value = spark.conf.get(HOT_ROWS_CONF, None)
+    if value:
+        return int(value)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(DEFAULT_MIN_HOT_ROWS, total // max(partitions, 1))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of ``df``'s optimized plan, without running it."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

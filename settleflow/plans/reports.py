@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settleflow.operators.hot_keys import hot_threshold
 from settleflow.operators.ledger import PAYMENT, STOCK, Side
 from settleflow.operators.reply_join import DEFAULT_BOUND_SECONDS, interval_join
 from settleflow.operators.views import distinct_events
@@ -124,3 +125,32 @@ def flow_counts(order_log: DataFrame, settled: Settlement) -> DataFrame:
     dead = count(dead_letters(settled), "dead_letter", "reason")
     verdict = count(settled.verdicts, "verdict", "status")
     return submitted.unionByName(pay).unionByName(stock).unionByName(dead).unionByName(verdict)
+
+
+def hot_entities(order_log: DataFrame) -> DataFrame:
+    """Events per customer and per product, with their share of the side's events.
+
+    ``hot`` marks entities above the size at which the ledger fold settles an
+    entity's all-accept prefix in parallel (see
+    :func:`settleflow.operators.hot_keys.hot_threshold`); the report shows
+    which entities drive the fold's longest tasks. Copies of one log record
+    count once.
+    """
+    events = distinct_events(order_log)
+    spark = order_log.sparkSession
+
+    def one(side: Side) -> DataFrame:
+        counts = events.where(F.col(side.key).isNotNull()).groupBy(F.col(side.key).alias("entity_id")).agg(
+            F.count(F.lit(1)).alias("events")
+        )
+        total = int(counts.agg(F.sum("events")).collect()[0][0] or 0)
+        threshold = hot_threshold(spark, total)
+        return counts.select(
+            F.lit(side.name).alias("ledger"),
+            "entity_id",
+            "events",
+            (F.col("events") / F.lit(max(total, 1))).alias("share"),
+            (F.col("events") > F.lit(threshold)).alias("hot"),
+        )
+
+    return one(PAYMENT).unionByName(one(STOCK))
