@@ -1,11 +1,14 @@
 """Pair payment and stock replies of one order sent at most a bound apart.
 
 The join is an equi-join on ``(key, time bucket)``: the time axis is cut into
-buckets as wide as the bound, and the right side is copied into the bucket
-before and after its own. A pair within the bound then meets in exactly one
-bucket, and the inclusive range test runs on the joined rows. An order with
-many replies is spread over its buckets instead of pairing every reply with
-every other one in one task.
+buckets twice as wide as the bound, and each right row is copied into one
+neighbouring bucket as well as its own: the earlier one if it lies in the
+first half of its bucket, the later one otherwise. A left row within the
+bound of a right row then lies in exactly one of those two buckets, so every
+pair meets exactly once; the inclusive range test runs on the joined rows.
+The right side is shuffled twice over, and an order with many replies is
+spread over its buckets instead of pairing every reply with every other one
+in one task.
 """
 
 from __future__ import annotations
@@ -47,14 +50,16 @@ def interval_join(
     Column names of the two sides must not overlap.
     """
     width = int(round(bound_seconds * 1_000_000))
+    bucket = 2 * max(width, 1)
     lb = (left if how == "left_anti" else left.where(F.col(left_key).isNotNull())).withColumn(
-        "_lb", _bucket(F.col(left_ts), width)
+        "_lb", _bucket(F.col(left_ts), bucket)
     )
+    own = _bucket(F.col(right_ts), bucket)
+    offset = F.pmod(_micros(F.col(right_ts)), F.lit(bucket))
+    neighbour = F.when(offset < F.lit(bucket // 2), own - 1).otherwise(own + 1)
     rb = (
         right.where(F.col(right_key).isNotNull())
-        .withColumn("_rb0", _bucket(F.col(right_ts), width))
-        .withColumn("_rb", F.explode(F.array(F.col("_rb0") - 1, F.col("_rb0"), F.col("_rb0") + 1)))
-        .drop("_rb0")
+        .withColumn("_rb", F.explode(F.array(own, neighbour)))
     )
     cond = (
         (F.col(left_key) == F.col(right_key))

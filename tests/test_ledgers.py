@@ -135,3 +135,32 @@ def test_hot_key_prefix_split_is_exact(spark, folder, inputs, side):
     _, _, burst_verdicts, cbal, _ = model.burst(log, customers, products)
     assert len(verdicts) == len(burst_verdicts)
     assert {r["id"]: [r["amount_available"], r["amount_reserved"]] for r in balances} == cbal
+
+
+def test_stranded_holds_match_model(spark, folder, inputs):
+    log, customers, products = inputs
+    pay_rows, stk_rows, _, _, _ = model.burst(log, customers, products)
+    pay, stk = model.replies_of(pay_rows), model.replies_of(stk_rows)
+    paired = model.pairs(pay, stk)
+    paired_p = {p["seq"] for p, _ in paired}
+    paired_s = {s["seq"] for _, s in paired}
+    p_by_seq = {r["seq"]: r for r in pay}
+    s_by_seq = {r["seq"]: r for r in stk}
+    expected = {}
+    for seq in set(p_by_seq) | set(s_by_seq):
+        p, s = p_by_seq.get(seq), s_by_seq.get(seq)
+        p_stranded = p is not None and p["reply"] == "ACCEPT" and seq not in paired_p
+        s_stranded = s is not None and s["reply"] == "ACCEPT" and seq not in paired_s
+        if p_stranded or s_stranded:
+            row = p or s
+            expected[seq] = (
+                p["reply"] if p else None,
+                s["reply"] if s else None,
+                (row["price"] or 0) if p_stranded else 0,
+                (row["product_count"] or 0) if s_stranded else 0,
+            )
+    got = {
+        r["seq"]: (r["payment_reply"], r["stock_reply"], r["held_price"], r["held_count"])
+        for r in spark_rows(jobs.stranded_holds(spark, folder))
+    }
+    assert got == expected
