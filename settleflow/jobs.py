@@ -59,7 +59,11 @@ def order_saga(spark: SparkSession, folder: str) -> DataFrame:
     sinks.write_snapshot(settled.customers, os.path.join(run, "customer_accounts"))
     sinks.write_snapshot(settled.products, os.path.join(run, "product_stock"))
     sinks.write_snapshot(reports.dead_letters(settled), os.path.join(run, "dead_letters"), sort_by=None)
-    sinks.append_log(topics.verdict_records(verdicts), os.path.join(run, "verdict_log"), ["topic", "key", "value"])
+    sinks.append_log(
+        topics.verdict_records(verdicts, with_origin=True),
+        os.path.join(run, "verdict_log"),
+        ["payment_seq", "stock_seq"],
+    )
     return verdicts
 
 
@@ -280,10 +284,10 @@ def _publish_replies(spark: SparkSession, folder: str, side) -> DataFrame:
     t = Tables(spark, folder)
     entities = t.customer_accounts if side is PAYMENT else t.product_stock
     folded = run_ledger(t.order_log, entities, side)
-    records = topics.reply_records(settlement.replies_of(folded), side.topic)
+    records = topics.reply_records(settlement.replies_of(folded), side.topic, with_origin=True)
     path = os.path.join(new_folder(spark, "reply_log"), side.topic)
-    sinks.append_log(records, path, ["topic", "key", "value"])
-    return records
+    sinks.append_log(records, path, ["topic", "origin_seq"])
+    return records.drop("origin_seq")
 
 
 def publish_payment_replies(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,9 +301,10 @@ def publish_stock_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every burst verdict for the order topic and append it to a verdict log folder."""
-    records = topics.verdict_records(_burst(spark, folder).verdicts)
-    sinks.append_log(records, os.path.join(new_folder(spark, "verdict_log"), "orders"), ["topic", "key", "value"])
-    return records
+    records = topics.verdict_records(_burst(spark, folder).verdicts, with_origin=True)
+    path = os.path.join(new_folder(spark, "verdict_log"), "orders")
+    sinks.append_log(records, path, ["payment_seq", "stock_seq"])
+    return records.drop("payment_seq", "stock_seq")
 
 
 # ---------------------------------------------------------------- table maintenance

@@ -103,19 +103,30 @@ def ingest_rejects(records: DataFrame) -> DataFrame:
     return decode_records(records)[1]
 
 
-def reply_records(replies: DataFrame, topic: str) -> DataFrame:
-    """One keyed record per ledger reply (status already replaced by the reply)."""
+def reply_records(replies: DataFrame, topic: str, *, with_origin: bool = False) -> DataFrame:
+    """One keyed record per ledger reply (status already replaced by the reply).
+
+    ``with_origin`` keeps the event's ``seq``, which identifies the record for
+    idempotent appends.
+    """
+    origin = [F.col("seq").alias("origin_seq")] if with_origin else []
     return replies.select(
         F.lit(topic).alias("topic"),
         long_to_key(F.col("id")).alias("key"),
         order_json().alias("value"),
+        *origin,
     )
 
 
-def verdict_records(verdicts: DataFrame) -> DataFrame:
-    """One record per verdict for the order topic, keyed by the verdict id."""
+def verdict_records(verdicts: DataFrame, *, with_origin: bool = False) -> DataFrame:
+    """One record per verdict for the order topic, keyed by the verdict id.
+
+    ``with_origin`` keeps the verdict's reply pair, which identifies it.
+    """
+    origin = [F.col("payment_seq"), F.col("stock_seq")] if with_origin else []
     return verdicts.select(
         F.lit(ORDERS_TOPIC).alias("topic"),
         long_to_key(F.col("id")).alias("key"),
         order_json().alias("value"),
+        *origin,
     )

@@ -89,3 +89,19 @@ def test_conform_reports_each_violation(spark):
     assert got == {("account_edits", 5, "last_name", "too_long")}
     assert PRODUCT_TABLE.kept_on_replace == ("code", "color")
     assert F is not None
+
+
+def test_publish_records_decode_back_to_replies(spark, folder):
+    import json
+
+    recs = jobs.publish_payment_replies(spark, folder).collect()
+    ledger = {r["seq"]: r for r in jobs.payment_ledger(spark, folder).collect() if r["reply"] is not None}
+    assert len(recs) == len(ledger)
+    for r in recs[:200]:
+        value = json.loads(r["value"])
+        assert set(value) == {"id", "customerId", "productId", "productCount", "price", "status", "source"}
+        assert value["status"] in ("ACCEPT", "REJECT")
+        if value["id"] is None:
+            assert r["key"] is None
+        else:
+            assert int.from_bytes(r["key"], "big", signed=True) == value["id"]
