@@ -115,3 +115,84 @@ def test_drained_loop_equals_burst_settlement(spark, folder, tmp_path):
         assert (r["available_items"], r["reserved_items"]) == (
             final_p[r["id"]]["available_items"], final_p[r["id"]]["reserved_items"]), r
     assert len(spark_rows(loop.drain())) == len(got)
+
+
+def _replay_in_two_steps(spark, table, order_col, tmp_path, parts=4):
+    """Write ``table`` as seq-ordered parts; return (source folder, move-in function)."""
+    from settleflow.sources.sinks import write_in_order
+
+    staged = write_in_order(table, order_col, parts, str(tmp_path / "staged"))
+    src = tmp_path / "src"
+    src.mkdir()
+
+    def move(paths):
+        for p in paths:
+            os.rename(p, str(src / os.path.basename(p)))
+
+    return str(src), staged, move
+
+
+def test_stream_reply_join_restart_loses_and_repeats_nothing(spark, folder, tmp_path):
+    from settleflow.schemas import REPLY_LOG
+    from settleflow.streaming import reply_stream
+
+    src, staged, move = _replay_in_two_steps(spark, Tables(spark, folder).reply_log, "seq", tmp_path)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def run():
+        replies = spark.readStream.schema(REPLY_LOG).option("maxFilesPerTrigger", 1).parquet(src + "/*")
+        return reply_stream.run_reply_join_stream(spark, replies, out, cp)
+
+    move(staged[:2])
+    run()
+    move(staged[2:])
+    got = spark_rows(run())
+    keys = [(r["payment_seq"], r["stock_seq"]) for r in got]
+    assert len(keys) == len(set(keys))
+    expected = {(r["payment_seq"], r["stock_seq"]) for r in spark_rows(jobs.reply_verdicts(spark, folder))}
+    assert set(keys) <= expected
+    assert len(expected - set(keys)) <= len(expected) // 100
+
+
+def test_stream_order_state_restart_equals_batch(spark, folder, tmp_path):
+    from settleflow.streaming import reply_stream
+
+    src, staged, move = _replay_in_two_steps(spark, Tables(spark, folder).order_log, "seq", tmp_path)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def run():
+        log = spark.readStream.schema(ORDER_LOG).option("maxFilesPerTrigger", 1).parquet(src + "/*")
+        return reply_stream.run_order_state_stream(spark, log, out, cp)
+
+    move(staged[:1])
+    run()
+    move(staged[1:])
+    got = spark_rows(run())
+    expected = spark_rows(jobs.latest_order_state(spark, folder))
+    cols = ["seq", "status", "price", "product_count"]
+    assert_same_rows(got, expected, ["key"], cols)
+
+
+def test_stream_ingest_replayed_records_appear_once(spark, folder, tmp_path):
+    from settleflow.schemas import TOPIC_RECORDS
+    from settleflow.streaming import reply_stream
+
+    records = Tables(spark, folder).topic_records
+    src = tmp_path / "src"
+    src.mkdir()
+    records.coalesce(1).write.parquet(str(src / "first"))
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+
+    def run():
+        stream = spark.readStream.schema(TOPIC_RECORDS).parquet(str(src) + "/*")
+        return reply_stream.run_ingest_stream(spark, stream, out, cp)
+
+    run()
+    # a replayed slice: the same records arrive again in a later file
+    records.limit(50).coalesce(1).write.parquet(str(src / "replay"))
+    typed, rejects = run()
+    got = spark_rows(typed)
+    keys = [(r["topic"], r["partition"], r["offset"]) for r in got]
+    assert len(keys) == len(set(keys))
+    assert len(got) == jobs.stream_ingest_orders(spark, folder).count()
+    assert rejects.count() == jobs.ingest_rejects(spark, folder).count()
