@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, ByteType, LongType, StructField, StructType
+from pyspark.sql.types import ByteType, LongType, StructField, StructType
 
 from settleflow.operators.ledger import (
     ACCEPT,

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settleflow.operators.ledger import (
-    CLOSING,
     EVENT,
     LEDGER_PASSTHROUGH,
     PAYMENT,
@@ -192,14 +191,3 @@ def burst_settlement(
         products, closing_balances(stock_fold, STOCK), verdict_effects(verdicts, STOCK), STOCK
     )
     return Settlement(pay_fold, stock_fold, verdicts, new_customers, new_products)
-
-
-__all__ = [
-    "CLOSING",
-    "Settlement",
-    "burst_settlement",
-    "order_verdicts",
-    "reservations",
-    "verdict_effects",
-    "apply_effects",
-]

@@ -6,7 +6,6 @@ columns in the order given here.
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -113,8 +112,6 @@ VIOLATIONS = _struct(
     ("table_name", StringType()), ("row_ref", LongType()), ("column_name", StringType()), ("rule", StringType())
 )
 
-BOOLEAN = BooleanType()
-
 TABLES = {
     "order_log": ORDER_LOG,
     "reply_log": REPLY_LOG,

@@ -74,10 +74,6 @@ def append_new_keys_multi(df: DataFrame, path: str, keys: list[str]) -> DataFram
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
-
-
 def write_in_order(df: DataFrame, order_col: str, parts: int, dest: str) -> list[str]:
     """Write ``df`` as ``parts`` folders of consecutive ``order_col`` ranges, oldest first.
 
