@@ -94,11 +94,12 @@ def scan_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def saga_customer_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return _burst(spark, folder, materialize=False).customers
+    """Customer table after the burst settlement (the payment fold feeds both closing balances and pairs)."""
+    return _burst(spark, folder).customers
 
 
 def saga_product_stock(spark: SparkSession, folder: str) -> DataFrame:
-    return _burst(spark, folder, materialize=False).products
+    return _burst(spark, folder).products
 
 
 def saga_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
