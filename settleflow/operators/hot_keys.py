@@ -100,6 +100,8 @@ def split_hot(
     left for the sequential fold, and their opening balances.
     """
     chunk_rows = _conf_int(ev, CHUNK_ROWS_CONF) or DEFAULT_CHUNK_ROWS
+    # Broadcasts below hold one row per hot key, or one row per chunk (hot rows
+    # divided by chunk_rows), so their size is bounded by construction.
     hot = ev.where(F.col("_k").isin(keys)).dropDuplicates(["seq"])
     opening = F.broadcast(op.where(F.col("_k").isin(keys)))
     stats = F.broadcast(

@@ -5,8 +5,8 @@ tables day d-1 left, so day d's verdicts commit or release their holds before
 day d+1 is decided. Days depend on each other and run in order; each day is a
 full distributed burst settlement whose log scan is a pushed-down range on
 ``ts``. Every finished day leaves its verdicts and closing snapshots in its
-own folder with a completion marker, so a rerun skips finished days and
-changes nothing.
+own folder, the product snapshot last, so its commit marker shows the day
+is done; a rerun skips finished days and changes nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from settleflow.schemas import CUSTOMERS, DAILY_VERDICTS, PRODUCTS, VERDICTS
 from settleflow.sources import sinks
 
 DAY_MICROS = 86_400_000_000
-DONE = "_DAY_DONE"
 
 
 def utc_day(ts) -> F.Column:
@@ -47,7 +46,9 @@ def daily_settlement(
     current_c, current_p = customers, products
     for day in settlement_days(order_log):
         folder = os.path.join(out, f"day={day.isoformat()}")
-        if not sinks.folder_exists(spark, os.path.join(folder, DONE)):
+        # The product snapshot is written last; its commit marker means the day is done.
+        done = os.path.join(folder, "product_stock", "_SUCCESS")
+        if not sinks.folder_exists(spark, done):
             start, end = _day_bounds(day)
             events = order_log.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
             settled = burst_settlement(events, current_c, current_p, materialize=True)
@@ -57,7 +58,6 @@ def daily_settlement(
             ).parquet(tag)
             settled.customers.write.mode("overwrite").parquet(os.path.join(folder, "customer_accounts"))
             settled.products.write.mode("overwrite").parquet(os.path.join(folder, "product_stock"))
-            spark.createDataFrame([(day,)], "day DATE").write.mode("overwrite").parquet(os.path.join(folder, DONE))
         current_c = spark.read.schema(CUSTOMERS).parquet(os.path.join(folder, "customer_accounts"))
         current_p = spark.read.schema(PRODUCTS).parquet(os.path.join(folder, "product_stock"))
     return spark.read.schema(DAILY_VERDICTS).parquet(os.path.join(out, "day=*", "verdicts"))
