@@ -538,3 +538,8 @@ def ledger_with_table_edits(spark: SparkSession, folder: str) -> DataFrame:
 def hot_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Events per customer and product, their share, and whether the fold treats them as hot."""
     return reports.hot_entities(Tables(spark, folder).order_log)
+
+
+def order_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """Submissions repeated under a new seq with the same key and body, next to their original."""
+    return views.order_retries(Tables(spark, folder).order_log)

@@ -90,3 +90,30 @@ def rows_by_id(table: DataFrame, requested_ids: DataFrame) -> DataFrame:
     """Rows of ``table`` whose id is among ``requested_ids`` (column ``id``); one row per id."""
     wanted = requested_ids.where(F.col("id").isNotNull()).select("id")
     return table.join(wanted, "id", "left_semi")
+
+
+RETRY_BODY = ["customer_id", "product_id", "product_count", "price"]
+
+
+def order_retries(order_log: DataFrame) -> DataFrame:
+    """Submissions repeated under a new ``seq`` with the same key and body.
+
+    Each repeat reserves again, so these rows are where holds get doubled. The
+    original is the earliest ``seq`` of the key and body; copies of one record
+    (same ``seq``) are not retries. The grouping is on the key and body, so a
+    key retried many times spreads no wider than its own group.
+    """
+    submitted = distinct_events(order_log.where((F.col("status") == "NEW") & F.col("key").isNotNull()))
+    group = ["key", *RETRY_BODY]
+    first = submitted.groupBy(*group).agg(
+        F.min_by(F.struct("seq", "ts"), F.col("seq")).alias("_first")
+    ).select(*[F.col(c).alias(f"_g_{c}") for c in group], "_first")
+    joined = submitted.join(first, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group])
+    return joined.where(F.col("seq") > F.col("_first.seq")).select(
+        "key",
+        "seq",
+        F.col("_first.seq").alias("original_seq"),
+        "ts",
+        F.col("_first.ts").alias("original_ts"),
+        *RETRY_BODY,
+    )
