@@ -29,3 +29,26 @@ def test_python_runs_only_in_the_fold(spark, folder):
     for job in (jobs.reply_verdicts, jobs.latest_order_state, jobs.ingest_rejects, jobs.payment_commit):
         plan = _plan(job(spark, folder))
         assert "Python" not in plan and "MapInArrow" not in plan, job.__name__
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, folder):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampType
+
+    def digest(df):
+        cols = [
+            F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+        d = df.select(*cols)
+        return tuple(d.select(F.bit_xor(F.xxhash64(*d.columns)), F.count(F.lit(1))).collect()[0])
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([digest(job(spark, folder)) for job in (jobs.order_verdicts, jobs.daily_settlement)])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
