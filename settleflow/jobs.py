@@ -39,6 +39,7 @@ def order_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _burst(spark: SparkSession, folder: str, materialize: bool = True) -> settlement.Settlement:
+    """The burst settlement of the folder's tables."""
     t = Tables(spark, folder)
     return settlement.burst_settlement(
         t.order_log, t.customer_accounts, t.product_stock, materialize=materialize
@@ -99,24 +100,29 @@ def saga_customer_balances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def saga_product_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Product table after the burst settlement."""
     return _burst(spark, folder).products
 
 
 def saga_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of burst verdicts per status and refusing side."""
     return reports.outcome_counts(_burst(spark, folder, materialize=False).verdicts)
 
 
 def stranded_holds(spark: SparkSession, folder: str) -> DataFrame:
+    """Events whose accepted hold takes part in no verdict pair, with the amounts left held."""
     return reports.stranded_holds(_burst(spark, folder))
 
 
 def ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening and closing totals per entity and what was consumed, for audit."""
     t = Tables(spark, folder)
     settled = settlement.burst_settlement(t.order_log, t.customer_accounts, t.product_stock, materialize=True)
     return reports.reconciliation(t.order_log, t.customer_accounts, t.product_stock, settled)
 
 
 def flow_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Record counts per stage of one burst settlement."""
     t = Tables(spark, folder)
     settled = settlement.burst_settlement(t.order_log, t.customer_accounts, t.product_stock, materialize=True)
     return reports.flow_counts(t.order_log, settled)
@@ -126,55 +132,66 @@ def flow_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payment_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer ledger: reply and balances after every event, in log order per customer."""
     t = Tables(spark, folder)
     return ledger_rows(run_ledger(t.order_log, t.customer_accounts, PAYMENT), PAYMENT)
 
 
 def stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The product ledger: reply and stock counts after every event, in log order per product."""
     t = Tables(spark, folder)
     return ledger_rows(run_ledger(t.order_log, t.product_stock, STOCK), STOCK)
 
 
 def payment_reserve(spark: SparkSession, folder: str) -> DataFrame:
+    """Reservation decisions of NEW events against customers' free money."""
     t = Tables(spark, folder)
     return settlement.reservations(t.order_log, t.customer_accounts, PAYMENT)
 
 
 def stock_reserve(spark: SparkSession, folder: str) -> DataFrame:
+    """Reservation decisions of NEW events against products' free units."""
     t = Tables(spark, folder)
     return settlement.reservations(t.order_log, t.product_stock, STOCK)
 
 
 def payment_commit(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer table with the logged CONFIRMED verdicts spent."""
     t = Tables(spark, folder)
     return views.apply_log_verdicts(t.customer_accounts, t.order_log, PAYMENT, "commit")
 
 
 def payment_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer table with the logged rollbacks not caused by payment released."""
     t = Tables(spark, folder)
     return views.apply_log_verdicts(t.customer_accounts, t.order_log, PAYMENT, "rollback")
 
 
 def stock_commit(spark: SparkSession, folder: str) -> DataFrame:
+    """Product table with the logged CONFIRMED verdicts consumed."""
     t = Tables(spark, folder)
     return views.apply_log_verdicts(t.product_stock, t.order_log, STOCK, "commit")
 
 
 def stock_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Product table with the logged rollbacks not caused by stock restocked."""
     t = Tables(spark, folder)
     return views.apply_log_verdicts(t.product_stock, t.order_log, STOCK, "rollback")
 
 
 def ledger_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Events either ledger skipped, with the reason."""
     return reports.dead_letters(_burst(spark, folder, materialize=False))
 
 
 def customer_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer balances after every event the payment ledger applied."""
     rows = payment_ledger(spark, folder)
     return rows.where(F.col("error").isNull()).select("seq", "customer_id", "amount_available", "amount_reserved")
 
 
 def product_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """Product counts after every event the stock ledger applied."""
     rows = stock_ledger(spark, folder)
     return rows.where(F.col("error").isNull()).select("seq", "product_id", "available_items", "reserved_items")
 
@@ -199,6 +216,7 @@ def persist_product_stock(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reply_interval_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment and stock reply pairs of one order sent within ten seconds."""
     return replies.reply_interval_join(Tables(spark, folder).reply_log)
 
 
@@ -210,6 +228,7 @@ def reply_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies with no reply of the other side within ten seconds."""
     return replies.unmatched_replies(Tables(spark, folder).reply_log)
 
 
@@ -217,40 +236,48 @@ def unmatched_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with its customer's stored row and a found flag."""
     t = Tables(spark, folder)
     cols = [*CUSTOMER_TEXT, "amount_available", "amount_reserved"]
     return views.lookup_join(t.order_log, t.customer_accounts, PAYMENT, cols)
 
 
 def product_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with its product's stored row and a found flag."""
     t = Tables(spark, folder)
     cols = [*PRODUCT_TEXT, "available_items", "reserved_items"]
     return views.lookup_join(t.order_log, t.product_stock, STOCK, cols)
 
 
 def latest_order_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Last record per order key; deleted keys left out."""
     return views.latest_order_state(Tables(spark, folder).order_log)
 
 
 def open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose latest record is a plain NEW submission."""
     return views.open_orders(Tables(spark, folder).order_log)
 
 
 def customer_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers named as targets by the edit requests."""
     t = Tables(spark, folder)
     return views.rows_by_id(t.customer_accounts, t.account_edits.select(F.col("target_id").alias("id")))
 
 
 def product_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Products named as targets by the edit requests."""
     t = Tables(spark, folder)
     return views.rows_by_id(t.product_stock, t.stock_edits.select(F.col("target_id").alias("id")))
 
 
 def scan_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer table as stored."""
     return Tables(spark, folder).customer_accounts
 
 
 def scan_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product table as stored."""
     return Tables(spark, folder).product_stock
 
 
@@ -266,22 +293,27 @@ def _ingest(spark: SparkSession, folder: str, topic: str) -> DataFrame:
 
 
 def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the order topic; unreadable records go to a reject folder."""
     return _ingest(spark, folder, topics.ORDERS_TOPIC)
 
 
 def ingest_payment_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the payment reply topic."""
     return _ingest(spark, folder, topics.PAYMENT_TOPIC)
 
 
 def ingest_stock_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the stock reply topic."""
     return _ingest(spark, folder, topics.STOCK_TOPIC)
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of any topic that cannot be read as an order, kept as received."""
     return topics.ingest_rejects(Tables(spark, folder).topic_records)
 
 
 def _publish_replies(spark: SparkSession, folder: str, side) -> DataFrame:
+    """Encode one side's replies as keyed records and append them to a reply log folder."""
     t = Tables(spark, folder)
     entities = t.customer_accounts if side is PAYMENT else t.product_stock
     folded = run_ledger(t.order_log, entities, side)
@@ -297,6 +329,7 @@ def publish_payment_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_stock_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every stock reply as a keyed record and append it to a reply log folder."""
     return _publish_replies(spark, folder, STOCK)
 
 
@@ -329,34 +362,42 @@ def _edit_job(spark: SparkSession, folder: str, kind: str, methods: tuple[str, .
 
 
 def save_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer table after the save requests, as a new snapshot."""
     return _edit_job(spark, folder, "customers", ("POST",))
 
 
 def save_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product table after the save requests, as a new snapshot."""
     return _edit_job(spark, folder, "products", ("POST",))
 
 
 def replace_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer table after the replace requests, as a new snapshot."""
     return _edit_job(spark, folder, "customers", ("PUT",))
 
 
 def replace_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product table after the replace requests, as a new snapshot."""
     return _edit_job(spark, folder, "products", ("PUT",))
 
 
 def delete_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer table after the delete requests, as a new snapshot."""
     return _edit_job(spark, folder, "customers", ("DELETE",))
 
 
 def delete_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product table after the delete requests, as a new snapshot."""
     return _edit_job(spark, folder, "products", ("DELETE",))
 
 
 def apply_account_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer table after every save, replace and delete in arrival order."""
     return _edit_job(spark, folder, "customers", ("POST", "PUT", "DELETE"))
 
 
 def apply_stock_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Product table after every save, replace and delete in arrival order."""
     return _edit_job(spark, folder, "products", ("POST", "PUT", "DELETE"))
 
 
@@ -383,6 +424,7 @@ def conform_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive ids from 1 for the waiting requests in arrival order."""
     return intake.assign_ids(Tables(spark, folder).order_requests)
 
 
@@ -409,6 +451,7 @@ def generate_orders(spark: SparkSession, folder: str, n: int = SAMPLE_ORDERS, se
 
 
 def _generate_entities(spark, folder, name, make, n, seed) -> DataFrame:
+    """Generate new rows after the table's greatest id and write the grown table."""
     table = Tables(spark, folder).__getattr__(name)
     mark = int(table.agg(F.max("id")).collect()[0][0] or 0)
     rows = make(spark, n, seed, mark)
@@ -419,10 +462,12 @@ def _generate_entities(spark, folder, name, make, n, seed) -> DataFrame:
 
 
 def generate_customers(spark: SparkSession, folder: str, n: int = SAMPLE_CUSTOMERS, seed: int = SEED) -> DataFrame:
+    """``n`` generated customers after the greatest id, also appended to a new table snapshot."""
     return _generate_entities(spark, folder, "customer_accounts", generate.generate_customers, n, seed)
 
 
 def generate_products(spark: SparkSession, folder: str, n: int = SAMPLE_PRODUCTS, seed: int = SEED) -> DataFrame:
+    """``n`` generated products after the greatest id, also appended to a new table snapshot."""
     return _generate_entities(spark, folder, "product_stock", generate.generate_products, n, seed)
 
 
@@ -451,6 +496,7 @@ def daily_settlement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream_ledger(spark: SparkSession, folder: str, side) -> DataFrame:
+    """Run one side's streaming ledger over the order log until it has caught up."""
     t = Tables(spark, folder)
     entities = t.customer_accounts if side is PAYMENT else t.product_stock
     run = new_folder(spark, f"stream_{side.name.lower()}_ledger")
@@ -466,6 +512,7 @@ def stream_payment_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The product ledger as a streaming query over the order log, run until caught up."""
     return _stream_ledger(spark, folder, STOCK)
 
 
@@ -490,6 +537,7 @@ def stream_late_replies(spark: SparkSession, folder: str, parts: int = 4) -> Dat
 
 
 def _order_state_run(spark: SparkSession, folder: str) -> str:
+    """Run the streaming order-state view over the order log; returns its checkpoint."""
     run = new_folder(spark, "stream_latest_order_state")
     checkpoint = os.path.join(run, "checkpoint")
     log = ledger_stream.read_log_stream(spark, folder)
