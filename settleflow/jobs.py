@@ -65,6 +65,7 @@ def order_saga(spark: SparkSession, folder: str) -> DataFrame:
         os.path.join(run, "verdict_log"),
         ["payment_seq", "stock_seq"],
     )
+    settled.release()
     return verdicts
 
 

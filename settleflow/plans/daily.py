@@ -58,6 +58,7 @@ def daily_settlement(
             ).parquet(tag)
             settled.customers.write.mode("overwrite").parquet(os.path.join(folder, "customer_accounts"))
             settled.products.write.mode("overwrite").parquet(os.path.join(folder, "product_stock"))
+            settled.release()
         current_c = spark.read.schema(CUSTOMERS).parquet(os.path.join(folder, "customer_accounts"))
         current_p = spark.read.schema(PRODUCTS).parquet(os.path.join(folder, "product_stock"))
     return spark.read.schema(DAILY_VERDICTS).parquet(os.path.join(out, "day=*", "verdicts"))

@@ -113,6 +113,11 @@ class Settlement:
     def stock_replies(self) -> DataFrame:
         return replies_of(self.stock_fold)
 
+    def release(self) -> None:
+        """Drop the persisted folds once every output that needs them is written."""
+        self.payment_fold.unpersist()
+        self.stock_fold.unpersist()
+
 
 def verdict_effects(verdicts: DataFrame, side: Side) -> DataFrame:
     """Per entity, the quantity committed and released by a batch of verdicts.
