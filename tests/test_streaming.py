@@ -196,3 +196,22 @@ def test_stream_ingest_replayed_records_appear_once(spark, folder, tmp_path):
     assert len(keys) == len(set(keys))
     assert len(got) == jobs.stream_ingest_orders(spark, folder).count()
     assert rejects.count() == jobs.ingest_rejects(spark, folder).count()
+
+
+def test_stream_ledger_reports_flow_metrics(spark, folder, tmp_path):
+    events = ledger_stream.read_log_stream(spark, folder)
+    customers = Tables(spark, folder).customer_accounts
+    query = (
+        ledger_stream.flow_metrics(ledger_stream.ledger_stream(events, customers, PAYMENT), PAYMENT)
+        .writeStream.foreachBatch(ledger_stream.batch_writer(str(tmp_path / "out"), PAYMENT))
+        .option("checkpointLocation", str(tmp_path / "cp"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    metrics = [p["observedMetrics"]["payment_ledger_flow"] for p in query.recentProgress
+               if "payment_ledger_flow" in p.get("observedMetrics", {})]
+    batch = spark_rows(jobs.payment_ledger(spark, folder))
+    assert sum(m["events"] for m in metrics) == len(batch)
+    assert sum(m["accepted"] for m in metrics) == sum(r["reply"] == "ACCEPT" for r in batch)
+    assert sum(m["dead_letters"] for m in metrics) == sum(r["error"] is not None for r in batch)
