@@ -453,7 +453,7 @@ def generate_orders(spark: SparkSession, folder: str, n: int = SAMPLE_ORDERS, se
 
 def _generate_entities(spark, folder, name, make, n, seed) -> DataFrame:
     """Generate new rows after the table's greatest id and write the grown table."""
-    table = Tables(spark, folder).__getattr__(name)
+    table = getattr(Tables(spark, folder), name)
     mark = int(table.agg(F.max("id")).collect()[0][0] or 0)
     rows = make(spark, n, seed, mark)
     run = new_folder(spark, f"generated_{name}")
