@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from settleflow import jobs
 from settleflow.operators import generate, intake
 from settleflow.operators.edits import CUSTOMER_TABLE, PRODUCT_TABLE
@@ -18,6 +16,7 @@ def test_assign_ids_are_consecutive_in_arrival_order(spark, folder):
 
 
 def test_submit_continues_numbering_and_is_idempotent(spark, tmp_path):
+    # log rows and requests below are made up for the test
     t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     log = spark.createDataFrame(
         [(5, 40, t0, 40, 1, 1, 1, 1, "NEW", None), (9, None, t0, None, 1, 1, 1, 1, "NEW", None)], ORDER_LOG
@@ -62,6 +61,7 @@ def test_generators_do_not_depend_on_partitioning(spark):
 
 
 def test_conform_reports_each_violation(spark):
+    # rows made up for the test, each breaking one rule
     long_name = "x" * 256
     table = spark.createDataFrame(
         [
@@ -88,7 +88,6 @@ def test_conform_reports_each_violation(spark):
     got = {tuple(r) for r in edit_violations(edits, "account_edits", CUSTOMER_TABLE).collect()}
     assert got == {("account_edits", 5, "last_name", "too_long")}
     assert PRODUCT_TABLE.kept_on_replace == ("code", "color")
-    assert F is not None
 
 
 def test_publish_records_decode_back_to_replies(spark, folder):
