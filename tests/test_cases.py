@@ -291,3 +291,19 @@ def test_edit_reaches_the_next_order(spark):
     )
     got = {r["seq"]: r["reply"] for r in edited_ledger(log, table, edits, PAYMENT).collect()}
     assert got == {1: "REJECT", 2: "ACCEPT"}
+
+
+def test_edits_without_new_ids_named_settle_in_one_pass(spark):
+    table = spark.createDataFrame([(1, "a", "b", "c", 1, 0), (5, "d", "e", "f", 2, 0)], CUSTOMERS)
+    edits = spark.createDataFrame(
+        [
+            _edit(1, "POST", None, None, ("new", "one", "x"), (5, 0)),
+            _edit(2, "PUT", 4, None, ("absent", "target", "x"), (6, 0)),
+            _edit(3, "DELETE", 5, None, (None, None, None), (None, None)),
+            _edit(4, "POST", None, 5, ("deleted", "body", "x"), (7, 0)),
+        ],
+        ACCOUNT_EDITS,
+    )
+    got = {r["id"]: (r["first_name"], r["amount_available"]) for r in
+           edit_ops.apply_edits(table, edits, edit_ops.CUSTOMER_TABLE).collect()}
+    assert got == {1: ("a", 1), 6: ("new", 5), 7: ("absent", 6), 8: ("deleted", 7)}
