@@ -27,10 +27,11 @@ def _selectors(ids: np.ndarray) -> np.ndarray:
         if len(ids) < count:
             continue
         small = ids < np.uint64(1 << bits)
-        if count > 1:
-            beyond = np.zeros(len(ids) + 1, dtype=np.int32)
-            np.cumsum(~small, out=beyond[1:])
-            small = beyond[count:] == beyond[:-count]
+        joined = 1  # places from which so many ids are small
+        while joined < count:
+            step = min(joined, count - joined)
+            small = small[:-step] & small[step:]
+            joined += step
         best[: len(small)][small] = selector
     return best
 

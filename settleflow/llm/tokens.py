@@ -19,7 +19,8 @@ import numpy as np
 from settleflow.llm.words import span_hashes
 
 _PIECE = 1 << 20
-_KNOWN = 500_000
+_KNOWN = 800_000
+_TOGETHER = 64
 
 # Byte classes: letters, digits, other printable ASCII, the apostrophe, the space, other ASCII white space, the rest.
 _LETTER, _DIGIT, _MARK, _APOSTROPHE, _SPACE, _BREAK, _OTHER, _END = range(8)
@@ -80,19 +81,33 @@ class Encoder:
             build["model"]["type"] == "BPE" and not build.get("normalizer") and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
         )
+        line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.cuts = self.cuts and len(line_break) == 1
+        self.line_break = line_break[0] if line_break else None
         self.slots: dict[int, int] = {}
         self.starts = np.zeros(0, dtype=np.int64)
         self.sizes = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
 
-    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        flat = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum()))
-        self.slots.update(zip(hashes, range(len(self.slots), len(self.slots) + len(hashes)), strict=True))
+    def _encode_plain(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Sizes and ids of pieces without line breaks, many to a call with line breaks between them."""
+        lines = ["\n".join(pieces[k : k + _TOGETHER]) + "\n" for k in range(0, len(pieces), _TOGETHER)]
+        found = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+        ids = np.concatenate(found) if found else np.zeros(0, dtype=np.uint32)
+        ends = np.flatnonzero(ids == self.line_break)
+        return np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str], plain: np.ndarray) -> None:
+        """Keep the ids of new pieces; those not ``plain`` hold breaks or rare characters and are encoded one by one."""
+        sizes, ids = self._encode_plain([pieces[k] for k in np.flatnonzero(plain)])
+        rest = [e.ids for e in self.tokenizer.encode_batch_fast([pieces[k] for k in np.flatnonzero(~plain)], add_special_tokens=False)]
+        sizes = np.concatenate([sizes, np.fromiter(map(len, rest), dtype=np.int64, count=len(rest))])
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(rest), dtype=np.uint32)])
+        names = np.concatenate([hashes[plain], hashes[~plain]]).tolist()
+        self.slots.update(zip(names, range(len(self.slots), len(self.slots) + len(names)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, flat])
+        self.ids = np.concatenate([self.ids, ids])
 
     def _many(self, buffers: list[bytes]) -> Iterator[np.ndarray]:
         """Ids of texts that fit one buffer."""
@@ -115,8 +130,10 @@ class Encoder:
         new = [k for k, name in enumerate(names) if name not in self.slots]
         kept = len(self.slots), len(self.ids)
         if new:
-            begin, end = starts[first], stops[first]
-            self._learn([names[k] for k in new], [buffer[begin[k]:end[k]].decode("utf-8") for k in new])
+            begin, end = starts[first[new]], stops[first[new]]
+            plain = (np.maximum.reduceat(kinds, starts)[first[new]] <= _SPACE) & (kinds[end - 1] < _SPACE)
+            pieces = [buffer[a:b].decode("utf-8") for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+            self._learn(distinct[new], pieces, plain)
         slot = np.fromiter(map(self.slots.__getitem__, names), dtype=np.int64, count=len(names))[which]
         sizes = self.sizes[slot]
         after = np.cumsum(sizes)
