@@ -25,8 +25,8 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
     Links may repeat, run either way or join a node with itself; those with a null end are ignored.
     """
     links = written(
-        links.select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
-        .where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct(), "links")
+        links.where(F.col(left).isNotNull() & F.col(right).isNotNull())
+        .select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b")).distinct(), "links")
     loops = links.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
     links = links.where("a > b")
     mark = None

@@ -104,7 +104,7 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 def _rank_leaf(k: int):
     def rank(_: tuple, members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if members.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "ids": [], "scores": []})
+            return pd.DataFrame({"query_id": [], "ids": [], "scores": []}, dtype=object)
         held = np.frombuffer(b"".join(members["vector"]), dtype=np.float64).reshape(len(members), -1)
         asked = np.frombuffer(b"".join(queries["vector"]), dtype=np.float64).reshape(len(queries), -1)
         ids, rows = members["ids"].to_numpy(), []

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 from settleflow.sources.tables import table_path
@@ -20,6 +24,21 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once for each application, so that it need not be installed there."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+        name = __name__.partition(".")[0]
+        archive = os.path.join(tempfile.mkdtemp(prefix=f"{name}-"), name)
+        context.addPyFile(shutil.make_archive(archive, "zip", root, name))
+        _shipped.add(context.applicationId)
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables, with all its columns."""
+    ship_package(spark)
     return spark.read.parquet(table_path(folder, name))
