@@ -81,18 +81,21 @@ def _orders_rows(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def persist_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the burst verdicts in the orders table, skipping ids already stored."""
+def persist_verdicts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the burst verdicts in the orders table below ``out``, skipping ids already stored."""
     settled = _burst(spark, folder)
-    path = os.path.join(new_folder(spark, "orders"), "orders")
-    rows = _orders_rows(settled.verdicts)
-    sinks.append_new_keys(rows, path, "id")
-    return sinks.append_new_keys(rows, path, "id")
+    path = os.path.join(out or new_folder(spark, "orders"), "orders")
+    stored = sinks.append_new_keys(_orders_rows(settled.verdicts), path, "id")
+    settled.release()
+    return stored
 
 
-def scan_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored verdict of the orders table written by the burst settlement."""
-    return persist_verdicts(spark, folder)
+def scan_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every verdict of the orders table below ``out``; without one, of a table that the burst settlement fills."""
+    path = os.path.join(out, "orders") if out else None
+    if path and sinks.folder_exists(spark, path):
+        return spark.read.parquet(path)
+    return persist_verdicts(spark, folder, out)
 
 
 def saga_customer_balances(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,33 +316,34 @@ def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return topics.ingest_rejects(Tables(spark, folder).topic_records)
 
 
-def _publish_replies(spark: SparkSession, folder: str, side) -> DataFrame:
-    """Encode one side's replies as keyed records and append them to a reply log folder."""
+def _publish_replies(spark: SparkSession, folder: str, side, out: str | None) -> DataFrame:
+    """Append one side's replies as keyed records to the reply log below ``out``; returns the log."""
     t = Tables(spark, folder)
     entities = t.customer_accounts if side is PAYMENT else t.product_stock
     folded = run_ledger(t.order_log, entities, side)
     records = topics.reply_records(settlement.replies_of(folded), side.topic, with_origin=True)
-    path = os.path.join(new_folder(spark, "reply_log"), side.topic)
-    sinks.append_log(records, path, ["topic", "origin_seq"])
-    return records.drop("origin_seq")
+    path = os.path.join(out or new_folder(spark, "reply_log"), side.topic)
+    return sinks.append_log(records, path, ["topic", "origin_seq"]).drop("origin_seq")
 
 
-def publish_payment_replies(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every payment reply as a keyed record and append it to a reply log folder."""
-    return _publish_replies(spark, folder, PAYMENT)
+def publish_payment_replies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every payment reply as a keyed record, appended once to the reply log below ``out``."""
+    return _publish_replies(spark, folder, PAYMENT, out)
 
 
-def publish_stock_replies(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every stock reply as a keyed record and append it to a reply log folder."""
-    return _publish_replies(spark, folder, STOCK)
+def publish_stock_replies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every stock reply as a keyed record, appended once to the reply log below ``out``."""
+    return _publish_replies(spark, folder, STOCK, out)
 
 
-def publish_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every burst verdict for the order topic and append it to a verdict log folder."""
-    records = topics.verdict_records(_burst(spark, folder).verdicts, with_origin=True)
-    path = os.path.join(new_folder(spark, "verdict_log"), "orders")
-    sinks.append_log(records, path, ["payment_seq", "stock_seq"])
-    return records.drop("payment_seq", "stock_seq")
+def publish_verdicts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every burst verdict as a record of the order topic, appended once to the verdict log below ``out``."""
+    settled = _burst(spark, folder)
+    records = topics.verdict_records(settled.verdicts, with_origin=True)
+    path = os.path.join(out or new_folder(spark, "verdict_log"), "orders")
+    log = sinks.append_log(records, path, ["payment_seq", "stock_seq"]).drop("payment_seq", "stock_seq")
+    settled.release()
+    return log
 
 
 # ---------------------------------------------------------------- table maintenance
@@ -429,10 +433,10 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     return intake.assign_ids(Tables(spark, folder).order_requests)
 
 
-def submit_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the waiting requests after the log and append them to an intake folder."""
+def submit_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Number the waiting requests after the log and append them to the intake folder ``out``."""
     t = Tables(spark, folder)
-    return intake.submit(spark, t.order_requests, t.order_log, new_folder(spark, "intake"))
+    return intake.submit(spark, t.order_requests, t.order_log, out or new_folder(spark, "intake"))
 
 
 def order_log_union(spark: SparkSession, folder: str) -> DataFrame:
@@ -485,12 +489,16 @@ def order_saga_serial(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.write_snapshot(result.verdicts, os.path.join(run, "verdicts"), sort_by=None)
 
 
-def daily_settlement(spark: SparkSession, folder: str) -> DataFrame:
-    """Burst settlement once per UTC day, each day starting from the previous day's tables."""
+def daily_settlement(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Burst settlement once per UTC day below ``out``, each day starting from the previous day's tables.
+
+    All days' verdicts also go to the orders table there, one row for each order id.
+    """
     t = Tables(spark, folder)
-    return daily.daily_settlement(
-        spark, t.order_log, t.customer_accounts, t.product_stock, new_folder(spark, "daily")
-    )
+    out = out or new_folder(spark, "daily")
+    verdicts = daily.daily_settlement(spark, t.order_log, t.customer_accounts, t.product_stock, out)
+    sinks.append_new_keys(_orders_rows(verdicts), os.path.join(out, "orders"), "id")
+    return verdicts
 
 
 # ---------------------------------------------------------------- streaming

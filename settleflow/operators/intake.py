@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from settleflow.operators.numbering import number_rows
 from settleflow.schemas import ORDER_LOG
@@ -69,7 +70,8 @@ def submit(spark: SparkSession, requests: DataFrame, order_log: DataFrame, state
     key_mark, seq_mark = high_water_marks(order_log)
     pending = distinct_requests(requests)
     if sinks.folder_exists(spark, batches):
-        done = spark.read.parquet(batches)
+        # A batch folder without data, left by a write that was cut off, has no schema of its own.
+        done = spark.read.schema(StructType([*ORDER_LOG.fields, StructField("request_id", StringType())])).parquet(batches)
         pending = pending.join(done.select("request_id"), "request_id", "left_anti")
         stored_key, stored_seq = high_water_marks(done)
         key_mark, seq_mark = max(key_mark, stored_key), max(seq_mark, stored_seq)

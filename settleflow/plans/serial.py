@@ -15,8 +15,8 @@ computes it in one pass. It is solved by fixed-point rounds:
    otherwise.
 3. Rounds stop when no decision changes. The earliest wrong decision is
    always corrected within a round, so the rounds end; the fixed point is the
-   serial result, which is unique. A round limit raises rather than return
-   an unsettled result.
+   serial result, which is unique. Only if the earliest changed decision fails
+   to move on does it raise, rather than return an unsettled result.
 
 Each round's decisions are written to the checkpoint folder, cutting lineage.
 """
@@ -56,11 +56,9 @@ from settleflow.sources.workspace import cut_lineage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEFAULT_MAX_ROUNDS = 200
-
 
 class SerialDidNotSettle(RuntimeError):
-    """The rounds reached their limit; no partial result is returned."""
+    """The rounds make no progress; no partial result is returned."""
 
 
 _OUT = StructType(
@@ -229,7 +227,6 @@ def serial_settlement(
     products: DataFrame,
     *,
     bound_seconds: float = DEFAULT_BOUND_SECONDS,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
 ) -> SerialResult:
     """Settle the log one event at a time; see the module notes for the method."""
     cols = LEDGER_PASSTHROUGH
@@ -260,10 +257,8 @@ def serial_settlement(
         )
 
     rounds = 0
-    pay_fold = stock_fold = None
+    pay_fold = stock_fold = earliest = None
     while True:
-        if rounds >= max_rounds:
-            raise SerialDidNotSettle(f"serial settlement did not settle within {max_rounds} rounds")
         rounds += 1
         pay_eff = with_decisions(decided_p, decided_s).select(
             F.col("customer_id").alias("_k"), "pos", "_fseq", "_gseq", "_pv", "_sv",
@@ -277,10 +272,13 @@ def serial_settlement(
         )
         stock_fold = cut_lineage(_serial_fold(order_log, stock_eff, products, STOCK))
         next_s = _decisions(stock_fold)
-        changed = _changed(decided_p, next_p, decided_s, next_s)
+        changed = _first_change(decided_p, next_p, decided_s, next_s)
         decided_p, decided_s = next_p, next_s
-        if changed == 0:
+        if changed is None:
             break
+        if earliest is not None and changed <= earliest:
+            raise SerialDidNotSettle(f"decisions at seq {changed} keep changing after {rounds} rounds")
+        earliest = changed
 
     final = with_decisions(decided_p, decided_s)
     p_text, s_text = reply_text(F.col("_pv")), reply_text(F.col("_sv"))
@@ -310,8 +308,8 @@ def serial_settlement(
     )
 
 
-def _changed(p_before: DataFrame, p_after: DataFrame, s_before: DataFrame, s_after: DataFrame) -> int:
-    """Whether any decision of either side differs between two rounds (one job)."""
+def _first_change(p_before: DataFrame, p_after: DataFrame, s_before: DataFrame, s_after: DataFrame) -> int | None:
+    """The smallest ``seq`` whose decision on either side differs between two rounds (one job)."""
 
     def diff(before: DataFrame, after: DataFrame) -> DataFrame:
         joined = before.select("seq", F.col("reply").alias("_b")).join(
@@ -319,7 +317,7 @@ def _changed(p_before: DataFrame, p_after: DataFrame, s_before: DataFrame, s_aft
         )
         return joined.where(~F.col("_a").eqNullSafe(F.col("_b"))).select("seq")
 
-    return diff(p_before, p_after).unionByName(diff(s_before, s_after)).limit(1).count()
+    return diff(p_before, p_after).unionByName(diff(s_before, s_after)).agg(F.min("seq")).first()[0]
 
 
 __all__ = ["SerialResult", "SerialDidNotSettle", "serial_settlement"]

@@ -21,6 +21,13 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder, such as a table that Spark wrote as part files."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) on its file system if absent."""
     jvm = spark.sparkContext._jvm

@@ -4,9 +4,9 @@ A record has ``topic``, ``partition``, ``offset``, ``timestamp``, a binary
 ``key`` (the order id as 8 big-endian bytes) and a binary ``value`` (UTF-8
 JSON with camelCase fields). Decoding is all JVM-side expressions:
 
-* the value must be exactly one JSON object: wrapped in ``[...]`` it must
-  parse as a one-element array holding an object, which also catches
-  trailing text after the object;
+* the value must be valid UTF-8 and exactly one JSON object: wrapped in
+  ``[...]`` it must parse as a one-element array holding an object, which also
+  catches trailing text after the object; unknown fields may repeat;
 * integer fields must be JSON integers in range: ``from_json`` with the fixed
   schema flags ``"10"``, ``10.7``, ``5.0``, ``true`` and overflow as corrupt;
 * text fields must be JSON strings or null, checked on the parsed variant
@@ -44,11 +44,13 @@ def _text_field_ok(obj: Column, field: str) -> Column:
 
 def check_records(records: DataFrame) -> DataFrame:
     """Add ``_ok`` (the record is readable) and ``_p`` (its parsed fields)."""
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("value").cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     obj = F.variant_get(wrapped, "$[0]", "variant")
     one_object = (
-        wrapped.isNotNull()
+        F.is_valid_utf8(text)
+        & wrapped.isNotNull()
         & F.schema_of_variant(obj).startswith("OBJECT")
         & F.variant_get(wrapped, "$[1]", "variant").isNull()
     )

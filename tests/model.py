@@ -295,11 +295,17 @@ def daily(log, customers, products):
 
 
 def edited_ledger(log, table, edits, side: SideSpec, text, amounts, kept):
-    """The ledger with edits placed on the events' time line (edits first at equal times)."""
+    """The ledger in log order; an edit comes right before its entity's first event sent at or after it."""
     effects: list = []
     apply_edits(table, edits, text, amounts, kept, ("POST", "PUT", "DELETE"), effects)
-    line = [(micros(e["ts"]), 1, e["seq"], "event", e) for e in distinct(log) if e[side.key] is not None]
-    line += [(micros(e["ts"]), 0, e["edit_seq"], "edit", (k, row)) for k, e, row in effects]
+    events: dict = {}
+    for e in distinct(log):
+        if e[side.key] is not None:
+            events.setdefault(e[side.key], []).append(e)
+    line = [(e["seq"], 1, e["seq"], "event", e) for own in events.values() for e in own]
+    for k, e, row in effects:
+        later = [x["seq"] for x in events.get(k, []) if micros(x["ts"]) >= micros(e["ts"])]
+        line.append((min(later, default=float("inf")), 0, e["edit_seq"], "edit", (k, row)))
     line.sort(key=lambda x: (x[0], x[1], x[2]))
     bal = opening(table, side)
     out = []

@@ -223,15 +223,17 @@ def test_ingest_cases(spark):
         _record("orders", 8, -2, json.dumps({**body, "status": "café"}, ensure_ascii=False)),
         _record("orders", 9, 1, json.dumps({**body, "status": 5})),
         _record("orders", 10, 1, "[1, 2]"),
+        _record("orders", 11, 1, '{"id": 1, "note": "a", "note": "b"}'),
+        _record("orders", 12, 1, b'{"id": 1, "status": "\xff"}'),  # deliberately not UTF-8
     ]
     typed, rejects = decode_records(spark.createDataFrame(records, TOPIC_RECORDS))
     got = {r["offset"]: r for r in typed.collect()}
-    assert sorted(got) == [0, 1, 6, 8]
+    assert sorted(got) == [0, 1, 6, 8, 11]
     assert got[0]["price"] == 4 and got[0]["key"] == 7
     assert got[1]["price"] == 0
     assert got[6]["key"] is None and got[6]["price"] is None and got[6]["product_count"] is None
     assert got[8]["key"] == -2 and got[8]["status"] == "café"
-    assert sorted(r["offset"] for r in rejects.collect()) == [2, 3, 4, 5, 7, 9, 10]
+    assert sorted(r["offset"] for r in rejects.collect()) == [2, 3, 4, 5, 7, 9, 10, 12]
 
 
 def _edit(seq, method, target, body_id, texts, amounts):
@@ -293,6 +295,16 @@ def test_edit_reaches_the_next_order(spark):
     assert got == {1: "REJECT", 2: "ACCEPT"}
 
 
+def test_late_events_keep_their_log_order_without_edits(spark):
+    table = customers(spark, [(1, 60, 0)])
+    log = spark.createDataFrame(
+        [(1, 1, at(s=9), 1, 1, 1, 1, 50, "NEW", None), (2, 2, at(s=3), 2, 1, 1, 1, 50, "NEW", None)], ORDER_LOG
+    )
+    none = spark.createDataFrame([], ACCOUNT_EDITS)
+    got = {r["seq"]: r["reply"] for r in edited_ledger(log, table, none, PAYMENT).collect()}
+    assert got == {1: "ACCEPT", 2: "REJECT"}
+
+
 def test_edits_without_new_ids_named_settle_in_one_pass(spark):
     table = spark.createDataFrame([(1, "a", "b", "c", 1, 0), (5, "d", "e", "f", 2, 0)], CUSTOMERS)
     edits = spark.createDataFrame(

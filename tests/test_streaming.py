@@ -1,13 +1,15 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from settleflow import jobs
 from settleflow.operators.ledger import PAYMENT, STOCK
 from settleflow.schemas import ORDER_LOG
-from settleflow.sources.tables import Tables
+from settleflow.sources.tables import Tables, read_table
 from settleflow.streaming import ledger_stream
-from tests.conftest import assert_same_rows, spark_rows
+from tests.conftest import assert_same_rows, data_folder, spark_rows
 
 
 def _split_log(spark, folder, dest, parts):
@@ -215,3 +217,45 @@ def test_stream_ledger_reports_flow_metrics(spark, folder, tmp_path):
     assert sum(m["events"] for m in metrics) == len(batch)
     assert sum(m["accepted"] for m in metrics) == sum(r["reply"] == "ACCEPT" for r in batch)
     assert sum(m["dead_letters"] for m in metrics) == sum(r["error"] is not None for r in batch)
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    single = data_folder("sf0.001")
+    for name in ("order_log", "reply_log", "topic_records", "customer_accounts"):
+        read_table(spark, single, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.stream_payment_ledger, jobs.stream_reply_join, jobs.stream_latest_order_state, jobs.stream_ingest_orders):
+        assert job(spark, str(tmp_path)).count() == job(spark, single).count() > 0
+
+
+def test_late_files_lose_no_event(spark, tmp_path):
+    log = Tables(spark, data_folder("sf0.001")).order_log
+    for i in range(2):  # both files cover the whole range of seq
+        log.where(F.col("seq") % 2 == i).coalesce(1).write.parquet(str(tmp_path / "src" / f"part{i}"))
+    log.limit(100).coalesce(1).write.parquet(str(tmp_path / "src" / "replayed"))
+    events = spark.readStream.schema(ORDER_LOG).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "src") + "/*")
+    customers = Tables(spark, data_folder("sf0.001")).customer_accounts
+    rows = ledger_stream.run_ledger_stream(spark, events, customers, PAYMENT, str(tmp_path / "out"), str(tmp_path / "cp"))
+    expected = sorted(r.seq for r in log.where("customer_id IS NOT NULL").select("seq").distinct().collect())
+    assert sorted(r.seq for r in rows.select("seq").collect()) == expected
+
+
+def test_saved_balance_is_the_last_one_when_lanes_number_apart(spark, tmp_path):
+    at = dt.datetime(2026, 3, 2)
+    rows = [(900, 1, at, 1, 1, 1, 1, 10, "CONFIRMED", None, 0), (5, 2, at, 2, 1, 1, 1, 30, "NEW", None, 1)]
+    schema = StructType([*ORDER_LOG.fields, StructField("lane", IntegerType())])
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "src"))
+    customers = spark.createDataFrame([(1, 100, 0)], "id long, amount_available long, amount_reserved long")
+    events = spark.readStream.schema(schema).parquet(str(tmp_path / "src"))
+    ledger_stream.run_ledger_stream(spark, events, customers, PAYMENT, str(tmp_path / "out"), str(tmp_path / "cp"))
+    saved = spark.read.parquet(str(tmp_path / "out" / "balances")).collect()
+    assert [(r.id, r.amount_available, r.amount_reserved) for r in saved] == [(1, 70, 20)]
+
+
+def test_rerun_writes_nothing_twice(spark, tmp_path):
+    folder, out = data_folder("sf0.001"), str(tmp_path)
+    for job in (jobs.publish_payment_replies, jobs.publish_stock_replies, jobs.publish_verdicts, jobs.persist_verdicts):
+        first = job(spark, folder, out).count()
+        assert job(spark, folder, out).count() == first > 0
+    assert jobs.scan_orders(spark, folder, out).count() == first
+    assert jobs.submit_orders(spark, folder, out).count() > 0
+    assert jobs.submit_orders(spark, folder, out).count() == 0
