@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from settleflow.operators import conform, edits, generate, intake, replies, views
 from settleflow.operators.ledger import PAYMENT, STOCK, closing_balances, ledger_rows, run_ledger
-from settleflow.plans import daily, edited_ledgers, reports, serial, settlement
+from settleflow.functions.verdict import verdict_source, verdict_status
+from settleflow.operators.numbering import number_rows
+from settleflow.plans import daily, edited_ledgers, followups, reports, serial, settlement
 from settleflow.sources import sinks, topics
 from settleflow.sources.tables import Tables
 from settleflow.sources.workspace import new_folder
-from settleflow.schemas import REPLY_LOG, TOPIC_RECORDS
+from settleflow.schemas import CUSTOMERS, PRODUCTS, REPLY_LOG, TOPIC_RECORDS
 from settleflow.streaming import ledger_stream, reply_stream, saga_loop
 
 CUSTOMER_TEXT = ["first_name", "last_name", "address"]
@@ -600,3 +602,112 @@ def hot_entities(spark: SparkSession, folder: str) -> DataFrame:
 def order_retries(spark: SparkSession, folder: str) -> DataFrame:
     """Submissions repeated under a new seq with the same key and body, next to their original."""
     return views.order_retries(Tables(spark, folder).order_log)
+
+
+# ---------------------------------------------------------------- after a settlement
+
+
+def daily_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """What each product sold and earned per day, and the demand that its stock could not meet."""
+    return followups.daily_product_sales(_burst(spark, folder, materialize=False).verdicts, Tables(spark, folder).product_stock)
+
+
+def verdict_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded verdicts compared with those that the captured replies call for."""
+    t = Tables(spark, folder)
+    verdicts, _ = replies.reply_verdicts_with_rejects(t.reply_log)
+    return followups.verdict_audit(t.order_log, verdicts)
+
+
+def saga_serial_balances(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Customer and product balances after the serial settlement, whose tables are written below ``out``."""
+    t = Tables(spark, folder)
+    result = serial.serial_settlement(t.order_log, t.customer_accounts, t.product_stock)
+    run = out or new_folder(spark, "serial_tables")
+    return followups.balance_rows(
+        sinks.write_snapshot(result.customers, os.path.join(run, "customer_accounts")),
+        sinks.write_snapshot(result.products, os.path.join(run, "product_stock")),
+    )
+
+
+def daily_closing_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The balances of every customer and product at the end of each day of the nightly settlement."""
+    t = Tables(spark, folder)
+    out = out or new_folder(spark, "daily")
+    daily.daily_settlement(spark, t.order_log, t.customer_accounts, t.product_stock, out)
+    day = F.regexp_extract(F.col("_metadata.file_path"), r"/day=([0-9-]+)/", 1).cast("date").alias("day")
+    return followups.balance_rows(
+        spark.read.schema(CUSTOMERS).parquet(os.path.join(out, "day=*", "customer_accounts")),
+        spark.read.schema(PRODUCTS).parquet(os.path.join(out, "day=*", "product_stock")), day)
+
+
+def release_stranded_holds(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Give back holds of orders that can never get a verdict: new tables, and a release record for each hold.
+
+    The records go to the log below ``out`` once, however often the job runs.
+    """
+    settled = _burst(spark, folder)
+    run = new_folder(spark, "released")
+    holds = sinks.write_snapshot(reports.stranded_holds(settled), os.path.join(run, "holds"), sort_by=None)
+    sinks.append_log(followups.release_records(holds), os.path.join(out or run, "releases"), ["origin_seq", "source"])
+    parts = []
+    for table, side in ((settled.customers, PAYMENT), (settled.products, STOCK)):
+        name = "customer_accounts" if side is PAYMENT else "product_stock"
+        rows = sinks.write_snapshot(followups.released_table(table, holds, side), os.path.join(run, name))
+        parts.append(rows.select(F.lit(side.name).alias("ledger"), F.col("id").alias("entity_id"), "released",
+                                 F.col(side.available).alias("available"), F.col(side.reserved).alias("reserved")))
+    settled.release()
+    return parts[0].unionByName(parts[1])
+
+
+def settle_order_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the raw order topic, run both ledgers over it in topic order, and return the verdicts.
+
+    Topic order is time, then partition, then offset. Writes the same outputs as the settlement of a stored log.
+    """
+    t = Tables(spark, folder)
+    events = number_rows(ingest_orders(spark, folder), ["ts", "partition", "offset"], name="seq")
+    settled = settlement.burst_settlement(events, t.customer_accounts, t.product_stock, materialize=True)
+    run = new_folder(spark, "order_topic")
+    verdicts = sinks.write_snapshot(settled.verdicts, os.path.join(run, "verdicts"), sort_by=None)
+    sinks.append_new_keys(_orders_rows(verdicts), os.path.join(run, "orders"), "id")
+    sinks.write_snapshot(settled.customers, os.path.join(run, "customer_accounts"))
+    sinks.write_snapshot(settled.products, os.path.join(run, "product_stock"))
+    sinks.write_snapshot(reports.dead_letters(settled), os.path.join(run, "dead_letters"), sort_by=None)
+    topics.verdict_records(verdicts).write.parquet(os.path.join(run, "verdict_log"))
+    settled.release()
+    for side in ("payment", "stock"):
+        place = events.select(F.col("seq").alias(f"{side}_seq"), F.col("partition").alias(f"{side}_partition"),
+                              F.col("offset").alias(f"{side}_offset"))
+        verdicts = verdicts.join(place, f"{side}_seq")
+    return verdicts.select("id", "payment_partition", "payment_offset", "stock_partition", "stock_offset", "customer_id",
+                           "product_id", "product_count", "price", "status", "source", "ts")
+
+
+def settle_new_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Number the waiting requests and decide each on what the settled log left; one answer for every request.
+
+    Requests are registered below ``out``, so those of a repeated run keep their ids and answers.
+    """
+    t = Tables(spark, folder)
+    run, state = new_folder(spark, "new_orders"), out or new_folder(spark, "intake")
+    before = _burst(spark, folder)
+    customers = sinks.write_snapshot(before.customers, os.path.join(run, "opening", "customer_accounts"))
+    products = sinks.write_snapshot(before.products, os.path.join(run, "opening", "product_stock"))
+    before.release()
+    intake.submit(spark, t.order_requests, t.order_log, state)
+    orders = intake.submitted(spark, state)
+    settled = settlement.burst_settlement(orders, customers, products, materialize=True)
+    answers = orders.select("request_id", "id", "seq")
+    for name, replied in (("payment_reply", settled.payment_replies()), ("stock_reply", settled.stock_replies())):
+        answers = answers.join(replied.select("seq", F.col("status").alias(name)), "seq", "left")
+    pay, stock = F.col("payment_reply"), F.col("stock_reply")
+    both = pay.isNotNull() & stock.isNotNull()
+    answers = sinks.write_snapshot(answers.select(
+        "request_id", "id", pay, stock, F.when(both, verdict_status(pay, stock)).alias("status"),
+        F.when(both, verdict_source(pay, stock)).alias("source")), os.path.join(run, "answers"))
+    sinks.append_new_keys(_orders_rows(settled.verdicts), os.path.join(run, "orders"), "id")
+    sinks.write_snapshot(settled.customers, os.path.join(run, "customer_accounts"))
+    sinks.write_snapshot(settled.products, os.path.join(run, "product_stock"))
+    settled.release()
+    return answers

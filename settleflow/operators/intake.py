@@ -56,6 +56,20 @@ def number_requests(requests: DataFrame, key_mark: int, seq_mark: int) -> DataFr
     )
 
 
+_REGISTRY = StructType([*ORDER_LOG.fields, StructField("request_id", StringType())])
+
+
+def submitted(spark: SparkSession, state: str) -> DataFrame:
+    """All orders that this intake appended so far, with their ``request_id``.
+
+    The schema is fixed: a batch folder left without data by a write that was cut off has none of its own.
+    """
+    path = os.path.join(state, "batches")
+    if not sinks.folder_exists(spark, path):
+        return spark.createDataFrame([], _REGISTRY)
+    return spark.read.schema(_REGISTRY).parquet(path).select(*_REGISTRY.fieldNames())
+
+
 def submit(spark: SparkSession, requests: DataFrame, order_log: DataFrame, state: str) -> DataFrame:
     """Number and append waiting requests; safe to rerun and to restart.
 
@@ -70,8 +84,7 @@ def submit(spark: SparkSession, requests: DataFrame, order_log: DataFrame, state
     key_mark, seq_mark = high_water_marks(order_log)
     pending = distinct_requests(requests)
     if sinks.folder_exists(spark, batches):
-        # A batch folder without data, left by a write that was cut off, has no schema of its own.
-        done = spark.read.schema(StructType([*ORDER_LOG.fields, StructField("request_id", StringType())])).parquet(batches)
+        done = submitted(spark, state)
         pending = pending.join(done.select("request_id"), "request_id", "left_anti")
         stored_key, stored_seq = high_water_marks(done)
         key_mark, seq_mark = max(key_mark, stored_key), max(seq_mark, stored_seq)
