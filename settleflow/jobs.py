@@ -450,11 +450,13 @@ def order_log_union(spark: SparkSession, folder: str) -> DataFrame:
 SAMPLE_ORDERS, SAMPLE_CUSTOMERS, SAMPLE_PRODUCTS, SEED = 50, 20, 100, 42
 
 
-def generate_orders(spark: SparkSession, folder: str, n: int = SAMPLE_ORDERS, seed: int = SEED) -> DataFrame:
-    """``n`` generated orders after the log's marks, appended to a generator log folder."""
-    key_mark, seq_mark = intake.high_water_marks(Tables(spark, folder).order_log)
-    rows = generate.generate_orders(spark, n, seed, key_mark, seq_mark)
-    return sinks.write_snapshot(rows, os.path.join(new_folder(spark, "generated"), "order_log"), sort_by="seq")
+def generate_orders(
+    spark: SparkSession, folder: str, n: int = SAMPLE_ORDERS, seed: int = SEED, out: str | None = None
+) -> DataFrame:
+    """``n`` generated orders, appended to the intake folder ``out`` under ids that no submission shares."""
+    return intake.append_generated(
+        spark, lambda key, seq: generate.generate_orders(spark, n, seed, key, seq), Tables(spark, folder).order_log,
+        out or new_folder(spark, "intake"))
 
 
 def _generate_entities(spark, folder, name, make, n, seed) -> DataFrame:
@@ -697,8 +699,9 @@ def settle_new_orders(spark: SparkSession, folder: str, out: str | None = None)
     before.release()
     intake.submit(spark, t.order_requests, t.order_log, state)
     orders = intake.submitted(spark, state)
+    asked = orders.where("request_id IS NOT NULL")
     settled = settlement.burst_settlement(orders, customers, products, materialize=True)
-    answers = orders.select("request_id", "id", "seq")
+    answers = asked.select("request_id", "id", "seq")
     for name, replied in (("payment_reply", settled.payment_replies()), ("stock_reply", settled.stock_replies())):
         answers = answers.join(replied.select("seq", F.col("status").alias(name)), "seq", "left")
     pay, stock = F.col("payment_reply"), F.col("stock_reply")

@@ -70,6 +70,17 @@ def submitted(spark: SparkSession, state: str) -> DataFrame:
     return spark.read.schema(_REGISTRY).parquet(path).select(*_REGISTRY.fieldNames())
 
 
+def append_generated(spark: SparkSession, make, order_log: DataFrame, state: str) -> DataFrame:
+    """Append the orders that ``make(key_mark, seq_mark)`` gives to the intake, numbered after all it has issued.
+
+    Such orders answer no request, so their ``request_id`` is null.
+    """
+    marks = [high_water_marks(df) for df in (order_log, submitted(spark, state))]
+    rows = make(*map(max, zip(*marks, strict=True))).withColumn("request_id", F.lit(None).cast("string"))
+    path = os.path.join(state, "batches", f"batch={uuid.uuid4().hex}")
+    return sinks.write_snapshot(rows, path, sort_by="seq").select(*ORDER_LOG.fieldNames())
+
+
 def submit(spark: SparkSession, requests: DataFrame, order_log: DataFrame, state: str) -> DataFrame:
     """Number and append waiting requests; safe to rerun and to restart.
 

@@ -259,3 +259,6 @@ def test_rerun_writes_nothing_twice(spark, tmp_path):
     assert jobs.scan_orders(spark, folder, out).count() == first
     assert jobs.submit_orders(spark, folder, out).count() > 0
     assert jobs.submit_orders(spark, folder, out).count() == 0
+    generated = {r.id for r in jobs.generate_orders(spark, folder, out=out).select("key").withColumnRenamed("key", "id").collect()}
+    issued = {r.id for r in spark.read.parquet(os.path.join(out, "batches")).where("request_id IS NOT NULL").select("id").collect()}
+    assert generated and not generated & issued
