@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from settleflow.llm.work import written
 
 TREES = 4
+_TOGETHER = 256
 _FOUND = "query_id long, ids array<long>, scores array<double>"
 
 
@@ -107,19 +108,31 @@ def _rank_leaf(k: int):
             return pd.DataFrame({"query_id": [], "ids": [], "scores": []}, dtype=object)
         held = np.frombuffer(b"".join(members["vector"]), dtype=np.float64).reshape(len(members), -1)
         asked = np.frombuffer(b"".join(queries["vector"]), dtype=np.float64).reshape(len(queries), -1)
-        ids, rows = members["ids"].to_numpy(), []
-        for query, vector in zip(queries["query_id"], asked, strict=True):
-            scores = held @ vector
+        names = queries["query_id"].to_numpy()
+        bearers = np.concatenate(members["ids"].to_list())
+        sizes = np.array([len(ids) for ids in members["ids"]])
+        starts, found = np.cumsum(sizes) - sizes, []
+        for first in range(0, len(asked), _TOGETHER):
+            block = asked[first : first + _TOGETHER]
+            scores = block @ held.T
             # A vector stands for one id at least besides the query's own, so k + 1 of them are enough.
-            cut = np.partition(scores, -k - 1)[-k - 1] if len(scores) > k + 1 else -np.inf
-            near = np.flatnonzero(scores >= cut - 1e-9 * max(1.0, abs(cut)))
-            exact = (held[near] * vector).sum(axis=1)  # equal vectors get equal scores this way
-            sizes = [len(ids[i]) for i in near]
-            owners, values = np.concatenate([ids[i] for i in near]), np.repeat(exact, sizes)
-            other = owners != query
-            found, values = _best(owners[other], values[other], k)
-            rows.append((query, found, values))
-        return pd.DataFrame(rows, columns=["query_id", "ids", "scores"])
+            cut = np.partition(scores, -k - 1, axis=1)[:, -k - 1] if len(held) > k + 1 else np.full(len(block), -np.inf)
+            row, near = np.nonzero(scores >= (cut - 1e-9 * np.maximum(1.0, np.abs(cut)))[:, None])
+            exact = (held[near] * block[row]).sum(axis=1)  # equal vectors get equal scores this way
+            times = sizes[near]
+            ids = bearers[np.repeat(starts[near] - np.cumsum(times) + times, times) + np.arange(times.sum())]
+            row, exact = np.repeat(row, times), np.repeat(exact, times)
+            order = np.lexsort((-exact, ids, row))
+            order = order[ids[order] != names[first + row[order]]]
+            fresh = np.ones(len(order), dtype=bool)  # of an id that repeats, the nearest vector counts
+            fresh[1:] = (row[order[1:]] != row[order[:-1]]) | (ids[order[1:]] != ids[order[:-1]])
+            order = order[fresh]
+            order = order[np.lexsort((ids[order], -exact[order], row[order]))]
+            order = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < k]
+            ends = np.searchsorted(row[order], np.arange(1, len(block)))
+            found.append(pd.DataFrame({"query_id": names[first : first + _TOGETHER], "ids": np.split(ids[order], ends),
+                                       "scores": np.split(exact[order], ends)}))
+        return pd.concat(found)
     return rank
 
 
