@@ -143,7 +143,7 @@ def _merge(k: int):
     return merge
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 20, leaf_rows: int = 1024, share: float = 0.25,
+def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 20, leaf_rows: int = 1024, share: float = 0.4,
             sample: int = 20_000, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row of ``queries`` its ``k`` nearest of ``vectors`` found.
 
