@@ -1,189 +1,173 @@
-"""Exact parallel settlement of the all-accept prefix of hot entities.
+"""Exact parallel settlement of hot customers and products.
 
 The ledger rule is an ordered fold, so one entity's events normally run in
-one task. For an entity holding a large share of the log that task would set
-the stage's duration. Most of such an entity's history can still be settled
-exactly in parallel: as long as every reservation so far fits, the fold is
-plain prefix sums.
-
-Let ``D_i`` be the entity's cumulative demand assuming every reservation is
-accepted (reservations add their quantity, releases subtract it) and ``C_i``
-the cumulative change of the reserved amount under the same assumption. All
-reservations up to event ``i`` are accepted exactly when ``M_i``, the running
-maximum of ``D_j`` over reservations ``j <= i``, is at most the opening free
-amount ``a0``. Up to that point ``a_i = a0 - D_i`` and ``r_i = r0 + C_i``.
-
-``D``, ``C`` and ``M`` are computed with a two-level scan: the entity's
-events are cut into chunks of consecutive ``seq``; windows inside each chunk
-give local prefix sums and maxima, one small row per chunk gives the chunk
-offsets, and a broadcast join of those offsets finishes every row, all in
-parallel. Rows with ``M_i <= a0`` are settled here; the remaining suffix, from
-the first reservation that might not fit, goes to the sequential fold,
-opening with the exact balances reached before it. Events of an unknown hot
-entity need no fold at all.
-
-Hot entities are found by an exact count per key with map-side partial
-aggregation; only keys above the threshold are collected, so the list is
-bounded by total rows over the threshold.
+one task. An entity with more events than an average shuffle partition holds
+would set the stage's duration. Its reservations are decided in rounds instead,
+each of them one running sum over all chunks of its events at once.
+
+While some reservations are open, the free amount before any event lies between
+two bounds. The lower one takes every open reservation before it as accepted,
+the upper one takes them all as rejected (the other way round for negative
+quantities, which add to the free amount). A reservation that fits the lower
+bound is accepted for certain, one that exceeds the upper bound is rejected for
+certain, and both tighten the bounds of the next round. The rounds go on while
+each at least halves the open reservations or the quantity they ask for, so
+their number grows with the logarithm of either. Whatever is open then goes
+through one ordered pass, which carries a single number per entity. Balances
+after every event are one last running sum over the decided events.
+
+The events are written once, range-partitioned by entity and ``seq``, so chunks
+hold about equally many rows. Running sums add up inside the chunks in parallel;
+only one small row per chunk and entity is summed up across them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-COMMIT, RELEASE, RESERVE = 2, 3, 1
-ACCEPT = 1
+from settleflow.sources.workspace import stored
 
-HOT_ROWS_CONF = "spark.settleflow.ledger.hotKeyRows"
-CHUNK_ROWS_CONF = "spark.settleflow.ledger.chunkRows"
-MIN_BYTES_CONF = "spark.settleflow.ledger.hotKeyMinBytes"
-DEFAULT_MIN_HOT_ROWS = 1_000_000
-DEFAULT_CHUNK_ROWS = 250_000
-# Below this estimated input size one task folds any key quickly, so the
-# extra counting pass is not worth it.
-DEFAULT_MIN_BYTES = 256 * 1024 * 1024
+# The ordered pass runs on executors; ship this module's code with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+COMMIT, RELEASE, RESERVE = 2, 3, 1
+ACCEPT, REJECT = 1, 2
 
 
-def _conf_int(df: DataFrame, key: str) -> int | None:
-    value = df.sparkSession.conf.get(key, None)
-    return int(value) if value else None
+def hot_threshold(spark: SparkSession, total: int) -> int:
+    """Events above which an entity is hot: the average shuffle partition's share of ``total``."""
+    return total // max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
 
 
 def hot_keys(events: DataFrame) -> list[int]:
-    """Keys (column ``_k``) whose event count exceeds the hot threshold.
+    """Keys (column ``_k``) with more events than an average shuffle partition.
 
-    The threshold is the session setting ``spark.settleflow.ledger.hotKeyRows``
-    or, by default, the larger of one million rows and one shuffle partition's
-    fair share of all events. Without a set threshold, inputs that Catalyst
-    estimates below ``spark.settleflow.ledger.hotKeyMinBytes`` (256 MB) are
-    not counted at all.
+    There are fewer of them than shuffle partitions, whatever the input.
     """
-    fixed = _conf_int(events, HOT_ROWS_CONF)
-    if fixed is None:
-        min_bytes = _conf_int(events, MIN_BYTES_CONF) or DEFAULT_MIN_BYTES
-        if estimated_bytes(events) < min_bytes:
-            return []
-    counts = events.groupBy("_k").agg(F.count(F.lit(1)).alias("n"))
-    floor = fixed if fixed is not None else DEFAULT_MIN_HOT_ROWS
-    # One job: the total and the candidates above the floor (at most total / floor keys).
-    row = counts.agg(
-        F.sum("n").alias("total"),
-        F.collect_list(F.when(F.col("n") > floor, F.struct("_k", "n"))).alias("candidates"),
-    ).collect()[0]
-    threshold = hot_threshold(events.sparkSession, row["total"] or 0)
-    return [c["_k"] for c in row["candidates"] if c["n"] > threshold]
-
-
-def hot_threshold(spark, total: int) -> int:
-    """Rows above which an entity is hot: the set threshold, or max(1M, total / shuffle partitions)."""
-    value = spark.conf.get(HOT_ROWS_CONF, None)
-    if value:
-        return int(value)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(DEFAULT_MIN_HOT_ROWS, total // max(partitions, 1))
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df``'s optimized plan, without running it."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def split_hot(
-    ev: DataFrame, op: DataFrame, keys: list[int], passthrough: list[str]
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Settle the all-accept prefix of hot keys.
-
-    ``ev`` has ``_k``, ``seq``, ``_act``, ``_q`` and the passthrough columns;
-    ``op`` has ``_k``, ``_a0``, ``_r0``. Returns ``(settled, suffix, suffix_openings)``:
-    settled rows in the fold's output layout (without ``_o``), the hot events
-    left for the sequential fold, and their opening balances.
-    """
-    chunk_rows = _conf_int(ev, CHUNK_ROWS_CONF) or DEFAULT_CHUNK_ROWS
-    # Broadcasts below hold one row per hot key, or one row per chunk (hot rows
-    # divided by chunk_rows), so their size is bounded by construction.
-    hot = ev.where(F.col("_k").isin(keys)).dropDuplicates(["seq"])
-    opening = F.broadcast(op.where(F.col("_k").isin(keys)))
-    stats = F.broadcast(
-        hot.groupBy("_k").agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"), F.count(F.lit(1)).alias("_n"))
-    )
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * chunk_rows / F.col("_n")))
-    d = (
-        F.when(F.col("_act") == RESERVE, F.col("_q"))
-        .when(F.col("_act") == RELEASE, -F.col("_q"))
-        .otherwise(F.lit(0).cast("long"))
-    )
-    c = (
-        F.when(F.col("_act") == RESERVE, F.col("_q"))
-        .when(F.col("_act").isin(COMMIT, RELEASE), -F.col("_q"))
-        .otherwise(F.lit(0).cast("long"))
-    )
-    chunked = (
-        hot.join(opening, "_k", "left")
-        .join(stats, "_k")
-        .withColumn("_chunk", F.floor((F.col("seq") - F.col("_lo")) / width).cast("long"))
-        .withColumn("_d", d)
-        .withColumn("_c", c)
+    counts = events.groupBy("_k").agg(F.count(F.lit(1)).alias("n")).persist()
+    total = counts.agg(F.sum("n")).collect()[0][0] or 0
+    keys = [row["_k"] for row in counts.where(F.col("n") > hot_threshold(events.sparkSession, total)).collect()]
+    counts.unpersist()
+    return keys
+
+
+def _with_sums_before(rows: DataFrame, **amounts: Column) -> DataFrame:
+    """``rows`` with, for each named amount, its sum over the entity's earlier rows."""
+    zero = F.lit(0).cast("long")
+    rows = rows.select("*", *[amount.alias(f"_of{name}") for name, amount in amounts.items()])
+    chunks = rows.groupBy("_k", "_chunk").agg(*[F.sum(f"_of{name}").alias(name) for name in amounts])
+    earlier = Window.partitionBy("_k").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(
+        "_k", "_chunk", *[F.coalesce(F.sum(name).over(earlier), zero).alias(f"_to{name}") for name in amounts]
     )
-    known = chunked.where(F.col("_a0").isNotNull())
-    unknown = chunked.where(F.col("_a0").isNull())
-
-    in_chunk = Window.partitionBy("_k", "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    local = (
-        known.withColumn("_ld", F.sum("_d").over(in_chunk))
-        .withColumn("_lc", F.sum("_c").over(in_chunk))
-        .withColumn("_lm", F.max(F.when(F.col("_act") == RESERVE, F.col("_ld"))).over(in_chunk))
+    inside = Window.partitionBy("_k", "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    # At most one row for each chunk and each entity that continues in it.
+    return (
+        rows.join(F.broadcast(offsets), ["_k", "_chunk"])
+        .withColumns({
+            name: F.col(f"_to{name}") + F.coalesce(F.sum(f"_of{name}").over(inside), zero) for name in amounts
+        })
+        .drop(*[f"{part}{name}" for name in amounts for part in ("_of", "_to")])
     )
-    summary = local.groupBy("_k", "_chunk").agg(
-        F.sum("_d").alias("_sd"), F.sum("_c").alias("_sc"), F.max("_lm").alias("_mx")
-    )
-    before = Window.partitionBy("_k").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        summary.withColumn("_od", F.coalesce(F.sum("_sd").over(before), F.lit(0).cast("long")))
-        .withColumn("_oc", F.coalesce(F.sum("_sc").over(before), F.lit(0).cast("long")))
-        .withColumn("_pm", F.max(F.col("_od") + F.col("_mx")).over(before))
-        .select("_k", "_chunk", "_od", "_oc", "_pm")
+
+
+def _decide_in_order(batches):
+    """Decide reservations, sorted by entity and ``seq``, against ``_free`` less what was taken."""
+    entity, taken = None, 0
+    for batch in batches:
+        fits = []
+        columns = (batch.column(name).to_pylist() for name in ("_k", "_q", "_free"))
+        for key, quantity, free in zip(*columns):
+            if key != entity:
+                entity, taken = key, 0
+            fits.append(quantity <= free - taken)
+            if fits[-1]:
+                taken += quantity
+        yield batch.set_column(batch.schema.get_field_index("_fits"), "_fits", pa.array(fits, type=pa.bool_()))
+
+
+def _decided_reservations(events: DataFrame) -> list[DataFrame]:
+    """All reservations among ``events`` with ``_fits``, as the tables of the rounds that decided them."""
+    zero = F.lit(0).cast("long")
+    is_open = F.col("_fits").isNull()
+    rows = events.select(
+        "*",
+        F.col("_a0").alias("_free"),
+        F.when(F.col("_act") == RELEASE, F.col("_q")).otherwise(zero).alias("_known"),
+        F.when(F.col("_act") != RESERVE, True).alias("_fits"),
     )
-    scanned = local.join(F.broadcast(offsets), ["_k", "_chunk"]).select(
-        *ev.columns,
-        "_a0",
-        "_r0",
-        (F.col("_od") + F.col("_ld")).alias("_dd"),
-        (F.col("_oc") + F.col("_lc")).alias("_cc"),
-        F.greatest(F.col("_pm"), F.col("_od") + F.col("_lm")).alias("_m"),
+    decided: list[DataFrame] = []
+    before = None
+    while True:
+        asked = F.when(is_open, F.col("_q")).otherwise(zero)
+        bounded = _with_sums_before(
+            rows, _sure=F.col("_known"), _most=F.greatest(asked, zero), _least=F.least(asked, zero)
+        ).where(is_open)
+        free = F.col("_free") + F.col("_sure")
+        verdict = F.when(F.col("_q") <= free - F.col("_most"), True).when(F.col("_q") > free - F.col("_least"), False)
+        table = stored(
+            bounded.select(*events.columns, free.alias("_free"), verdict.alias("_fits")), "hot-reservations"
+        )
+        left = table.where(is_open).agg(F.count(F.lit(1)), F.sum(F.abs("_q").cast("decimal(38,0)"))).collect()[0]
+        if left[0] and before and 2 * left[0] > before[0] and 2 * left[1] > before[1]:
+            # ``_free`` counts none of this table's reservations, so all of them take part.
+            in_order = table.repartition("_k").sortWithinPartitions("_k", "seq")
+            last = stored(in_order.mapInArrow(_decide_in_order, table.schema), "hot-reservations")
+            return [*decided, last.drop("_free")]
+        decided.append(table.where(~is_open).drop("_free"))
+        if not left[0]:
+            return decided
+        before = left
+        rows = table.where(is_open | F.col("_fits")).withColumn("_known", F.when(is_open, zero).otherwise(-F.col("_q")))
+
+
+def settle_hot(events: DataFrame, openings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every event of hot entities with its reply and balances, and the closing balances.
+
+    ``events`` has ``_k``, ``seq``, ``_act``, ``_q`` and any further columns;
+    ``openings`` has ``_k``, ``_a0``, ``_r0`` for the same entities. Copies of one
+    log record (same ``seq``) count once. The first result adds ``_reply``,
+    ``_a``, ``_r`` and ``_found``; the second has the columns of ``openings``.
+    """
+    zero = F.lit(0).cast("long")
+    # One opening for each hot entity, so fewer rows than shuffle partitions.
+    placed = stored(
+        events.join(F.broadcast(openings), "_k", "left")
+        .repartitionByRange("_k", "seq")
+        .dropDuplicates(["_k", "seq"])
+        .withColumn("_chunk", F.spark_partition_id()),
+        "hot-events",
     )
-    fits = F.col("_m").isNull() | (F.col("_m") <= F.col("_a0"))
-    prefix = scanned.where(fits)
-    settled_known = prefix.select(
-        *ev.columns,
-        F.when(F.col("_act") == RESERVE, F.lit(ACCEPT)).otherwise(F.lit(0)).cast("byte").alias("_reply"),
-        (F.col("_a0") - F.col("_dd")).alias("_a"),
-        (F.col("_r0") + F.col("_cc")).alias("_r"),
+    known = placed.where(F.col("_a0").isNotNull())
+    settled = known.where(F.col("_act") != RESERVE).withColumn("_fits", F.lit(None).cast("boolean"))
+    for table in _decided_reservations(known):
+        settled = settled.unionByName(table)
+    act, quantity = F.col("_act"), F.col("_q")
+    freed = F.when(act == RELEASE, quantity).when(F.col("_fits"), -quantity).otherwise(zero)
+    held = F.when(act.isin(COMMIT, RELEASE), -quantity).when(F.col("_fits"), quantity).otherwise(zero)
+    balanced = _with_sums_before(settled, _freed=freed, _held=held).select(
+        *events.columns,
+        F.when(F.col("_fits"), ACCEPT).when(~F.col("_fits"), REJECT).otherwise(0).cast("byte").alias("_reply"),
+        (F.col("_a0") + F.col("_freed") + freed).alias("_a"),
+        (F.col("_r0") + F.col("_held") + held).alias("_r"),
         F.lit(True).alias("_found"),
     )
-    settled_unknown = unknown.select(
-        *ev.columns,
+    unknown = placed.where(F.col("_a0").isNull()).select(
+        *events.columns,
         F.lit(0).cast("byte").alias("_reply"),
         F.lit(None).cast("long").alias("_a"),
         F.lit(None).cast("long").alias("_r"),
         F.lit(False).alias("_found"),
     )
-    suffix = scanned.where(~fits).select(*ev.columns)
-    reached = prefix.groupBy("_k").agg(
-        F.max_by(
-            F.struct((F.col("_a0") - F.col("_dd")).alias("a"), (F.col("_r0") + F.col("_cc")).alias("r")),
-            F.col("seq"),
-        ).alias("_s")
-    )
-    # Every known hot key gets an opening for the sequential fold, even with no
-    # suffix left, so the fold still emits its closing balance.
-    suffix_openings = (
-        op.where(F.col("_k").isin(keys))
-        .join(F.broadcast(reached), "_k", "left")
-        .select(
-            "_k",
-            F.coalesce(F.col("_s.a"), F.col("_a0")).alias("_a0"),
-            F.coalesce(F.col("_s.r"), F.col("_r0")).alias("_r0"),
-        )
+    changes = settled.groupBy("_k").agg(F.sum(freed).alias("_freed"), F.sum(held).alias("_held"))
+    closings = openings.join(F.broadcast(changes), "_k", "left").select(
+        "_k",
+        (F.col("_a0") + F.coalesce("_freed", zero)).alias("_a0"),
+        (F.col("_r0") + F.coalesce("_held", zero)).alias("_r0"),
     )
-    return settled_known.unionByName(settled_unknown), suffix, suffix_openings
+    return balanced.unionByName(unknown), closings

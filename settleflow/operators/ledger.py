@@ -16,7 +16,7 @@ Plan: the opening balances are unioned into the event stream as the first row
 of each key, so one hash exchange on the entity key feeds a sort by
 ``(key, seq)`` and a ``mapInArrow`` fold that holds one balance at a time and
 carries it across Arrow batches. There is no join and no per-key collection;
-a hot key streams through its task in constant memory. Copies of one log row
+hot keys are settled in parallel apart from it. Copies of one log row
 (same ``seq``) sort next to each other and are applied once.
 """
 
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql.types import BooleanType, ByteType, LongType, StructField, StructType
 
-from settleflow.operators.hot_keys import hot_keys, split_hot
+from settleflow.operators.hot_keys import hot_keys, settle_hot
 
 # The fold runs on executors; ship this module's code with the task so that
 # executors need not have the package installed.
@@ -209,7 +209,6 @@ def fold(
     *,
     act: Column | None = None,
     emit_closing: bool = False,
-    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Run the ledger rule over ``events`` starting from ``openings``.
 
@@ -219,8 +218,8 @@ def fold(
     entity. ``act`` overrides the per-event action (see :func:`action`).
     ``passthrough`` must include ``seq``.
 
-    Hot entities have their all-accept prefix settled in parallel first (see
-    :mod:`settleflow.operators.hot_keys`); only the rest is folded in order.
+    Entities with more events than an average shuffle partition are settled in
+    parallel (see :mod:`settleflow.operators.hot_keys`), all others in order.
 
     Returns the passthrough columns plus ``_k`` (entity key), ``_o`` (1 for an
     event, 2 for an entity's closing balance), ``_reply`` (0 none, 1 accept,
@@ -239,15 +238,14 @@ def fold(
         F.col(side.available).cast("long").alias("_a0"),
         F.col(side.reserved).cast("long").alias("_r0"),
     ).where(F.col("_k").isNotNull())
-    keys = hot_keys(ev) if split_hot_keys else []
+    keys = hot_keys(ev)
     if not keys:
         return _sequential_fold(ev, op, passthrough, emit_closing)
-    settled, suffix, suffix_openings = split_hot(ev, op, keys, passthrough)
+    is_hot = F.col("_k").isin(keys)
+    settled, closings = settle_hot(ev.where(is_hot), op.where(is_hot))
+    # An opening without events passes through the fold as the entity's closing balance.
     folded = _sequential_fold(
-        ev.where(~F.col("_k").isin(keys)).unionByName(suffix),
-        op.where(~F.col("_k").isin(keys)).unionByName(suffix_openings),
-        passthrough,
-        emit_closing,
+        ev.where(~is_hot), op.where(~is_hot).unionByName(closings), passthrough, emit_closing
     )
     return folded.unionByName(settled.withColumn("_o", F.lit(EVENT).cast("byte")).select(*folded.columns))
 

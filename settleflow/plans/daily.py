@@ -3,8 +3,8 @@
 Day d settles only the log rows whose ``ts`` falls on d, starting from the
 tables day d-1 left, so day d's verdicts commit or release their holds before
 day d+1 is decided. Days depend on each other and run in order; each day is a
-full distributed burst settlement whose log scan is a pushed-down range on
-``ts``. Every finished day leaves its verdicts and closing snapshots in its
+full distributed burst settlement. The log is split by day once, and each day
+reads its own part alone. Every finished day leaves its verdicts and closing snapshots in its
 own folder, the product snapshot last, so its commit marker shows the day
 is done; a rerun skips finished days and changes nothing.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from settleflow.plans.settlement import burst_settlement
 from settleflow.schemas import CUSTOMERS, DAILY_VERDICTS, PRODUCTS, VERDICTS
 from settleflow.sources import sinks
+from settleflow.sources.workspace import new_folder
 
 DAY_MICROS = 86_400_000_000
 
@@ -34,9 +35,11 @@ def settlement_days(order_log: DataFrame) -> list[dt.date]:
     return [r["day"] for r in order_log.select(utc_day(F.col("ts")).alias("day")).distinct().orderBy("day").collect()]
 
 
-def _day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
-    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-    return start, start + dt.timedelta(days=1)
+def split_by_day(spark: SparkSession, order_log: DataFrame) -> str:
+    """Write the log to a fresh folder with one subfolder for each day and return its path."""
+    folder = new_folder(spark, "log-by-day")
+    order_log.withColumn("log_day", utc_day(F.col("ts"))).write.partitionBy("log_day").parquet(folder)
+    return folder
 
 
 def daily_settlement(
@@ -44,13 +47,14 @@ def daily_settlement(
 ) -> DataFrame:
     """Settle day by day into ``out``; returns every day's verdicts with their day."""
     current_c, current_p = customers, products
+    by_day = None
     for day in settlement_days(order_log):
         folder = os.path.join(out, f"day={day.isoformat()}")
         # The product snapshot is written last; its commit marker means the day is done.
         done = os.path.join(folder, "product_stock", "_SUCCESS")
         if not sinks.folder_exists(spark, done):
-            start, end = _day_bounds(day)
-            events = order_log.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+            by_day = by_day or split_by_day(spark, order_log)
+            events = spark.read.schema(order_log.schema).parquet(os.path.join(by_day, f"log_day={day.isoformat()}"))
             settled = burst_settlement(events, current_c, current_p, materialize=True)
             tag = os.path.join(folder, "verdicts")
             settled.verdicts.select(F.lit(day).alias("day"), *VERDICTS.fieldNames()).write.mode(

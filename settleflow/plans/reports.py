@@ -130,11 +130,10 @@ def flow_counts(order_log: DataFrame, settled: Settlement) -> DataFrame:
 def hot_entities(order_log: DataFrame) -> DataFrame:
     """Events per customer and per product, with their share of the side's events.
 
-    ``hot`` marks entities above the size at which the ledger fold settles an
-    entity's all-accept prefix in parallel (see
-    :func:`settleflow.operators.hot_keys.hot_threshold`); the report shows
-    which entities drive the fold's longest tasks. Copies of one log record
-    count once.
+    ``hot`` marks entities with more events than an average shuffle partition,
+    which the ledgers settle apart from the rest (see
+    :func:`settleflow.operators.hot_keys.hot_threshold`). Copies of one log
+    record count once.
     """
     events = distinct_events(order_log)
     spark = order_log.sparkSession

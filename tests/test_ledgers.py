@@ -1,3 +1,6 @@
+import datetime as dt
+import random
+
 import pytest
 
 from settleflow import jobs
@@ -112,31 +115,64 @@ def test_daily_settlement_matches_model_and_reruns_cleanly(spark, folder, inputs
     assert len(again) == len(got)
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """So many shuffle partitions that every busy entity counts as hot and spans several chunks."""
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.mark.parametrize("side", [model.PAY, model.STK])
-def test_hot_key_prefix_split_is_exact(spark, folder, inputs, side):
-    """Force every busy entity through the parallel prefix path, in small chunks."""
+def test_hot_entities_settle_exactly(spark, folder, inputs, many_partitions, side):
     log, customers, products = inputs
     entities = customers if side is model.PAY else products
-    spark.conf.set("spark.settleflow.ledger.hotKeyRows", "20")
-    spark.conf.set("spark.settleflow.ledger.chunkRows", "7")
-    try:
-        job = jobs.payment_ledger if side is model.PAY else jobs.stock_ledger
-        actual = spark_rows(job(spark, folder))
-        verdicts = spark_rows(jobs.order_saga(spark, folder))
-        balances = spark_rows(jobs.saga_customer_balances(spark, folder))
-    finally:
-        spark.conf.unset("spark.settleflow.ledger.hotKeyRows")
-        spark.conf.unset("spark.settleflow.ledger.chunkRows")
+    job = jobs.payment_ledger if side is model.PAY else jobs.stock_ledger
     expected = [
         {"seq": r["seq"], "reply": r["reply"], side.available: r["a"], side.reserved: r["r"], "error": r["error"]}
         for r in model.ledger(log, entities, side)
     ]
-    assert_same_rows(actual, expected, ["seq"], ["reply", side.available, side.reserved, "error"])
-    _, _, burst_verdicts, cbal, _ = model.burst(log, customers, products)
-    assert len(verdicts) == len(burst_verdicts)
+    assert_same_rows(spark_rows(job(spark, folder)), expected, ["seq"],
+                     ["reply", side.available, side.reserved, "error"])
+
+
+def test_hot_entities_close_on_exact_balances(spark, folder, inputs, many_partitions):
+    _, _, _, cbal, _ = model.burst(*inputs)
+    balances = spark_rows(jobs.saga_customer_balances(spark, folder))
     assert {r["id"]: [r["amount_available"], r["amount_reserved"]] for r in balances} == cbal
 
 
+@pytest.mark.parametrize("largest", [3, 60, 5000])
+def test_contested_balance_of_one_hot_customer(spark, many_partitions, largest):
+    """Made-up orders around an exhausted balance, negative and repeated ones included."""
+    from settleflow.operators.ledger import PAYMENT, run_ledger
+    from settleflow.schemas import CUSTOMERS, ORDER_LOG
+
+    draw = random.Random(largest)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    log = []
+    for seq in range(1, 601):
+        status = draw.choices(["NEW", "CONFIRMED", "ROLLBACK", None], [8, 1, 2, 1])[0]
+        log.append({
+            "seq": seq, "key": seq, "id": seq, "customer_id": draw.choices([1, 2, 99], [20, 1, 2])[0],
+            "product_id": 1, "product_count": 1, "price": draw.choice([None, -2, 0, *range(1, largest)]),
+            "status": status, "source": "STOCK" if status == "ROLLBACK" else None, "ts": start,
+        })
+    customers = [{"id": 1, "amount_available": 100, "amount_reserved": 0},
+                 {"id": 2, "amount_available": 5, "amount_reserved": 1}]
+
+    def frame(rows, schema):
+        return spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)
+
+    got = run_ledger(frame(log + log[::7], ORDER_LOG), frame(customers, CUSTOMERS), PAYMENT)
+    expected = [{"seq": r["seq"], "_a": r["a"], "_r": r["r"]} for r in model.ledger(log, customers, model.PAY)]
+    assert_same_rows(spark_rows(got.where("_o = 1")), expected, ["seq"], ["_a", "_r"])
+
+
 def test_stranded_holds_match_model(spark, folder, inputs):
     log, customers, products = inputs
     pay_rows, stk_rows, _, _, _ = model.burst(log, customers, products)
