@@ -8,51 +8,39 @@ row; valid rows can be written on their own.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settleflow.operators.edits import MAX_TEXT, TableSpec, distinct_edits
 
 
-def _too_long(df: DataFrame, table: str, ref: str, spec: TableSpec) -> list[DataFrame]:
-    out = []
-    for c in spec.text:
-        out.append(
-            df.where(F.length(F.col(c)) > MAX_TEXT).select(
-                F.lit(table).alias("table_name"), F.col(ref).cast("long").alias("row_ref"),
-                F.lit(c).alias("column_name"), F.lit("too_long").alias("rule"),
-            )
-        )
-    return out
+def _broken(rule: str, column: str, broken: Column) -> Column:
+    return F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
+
+
+def _too_long(spec: TableSpec) -> list[Column]:
+    return [_broken("too_long", c, F.length(F.col(c)) > MAX_TEXT) for c in spec.text]
+
+
+def _report(df: DataFrame, table: str, ref: str, rules: list[Column]) -> DataFrame:
+    """One row for every rule that a row of ``df`` breaks, in one scan."""
+    return df.select(
+        F.lit(table).alias("table_name"), F.col(ref).cast("long").alias("row_ref"),
+        F.inline(F.array_compact(F.array(*rules))),
+    )
 
 
 def table_violations(table: DataFrame, name: str, spec: TableSpec) -> DataFrame:
-    parts = [
-        table.where(F.col("id").isNull()).select(
-            F.lit(name).alias("table_name"), F.lit(None).cast("long").alias("row_ref"),
-            F.lit("id").alias("column_name"), F.lit("null").alias("rule"),
-        ),
-        table.where(F.col("id").isNotNull()).groupBy("id").count().where(F.col("count") > 1).select(
-            F.lit(name).alias("table_name"), F.col("id").alias("row_ref"),
-            F.lit("id").alias("column_name"), F.lit("duplicate").alias("rule"),
-        ),
-    ]
-    for c in spec.amounts:
-        parts.append(
-            table.where(F.col(c).isNull()).select(
-                F.lit(name).alias("table_name"), F.col("id").alias("row_ref"),
-                F.lit(c).alias("column_name"), F.lit("null").alias("rule"),
-            )
-        )
-    parts += _too_long(table, name, "id", spec)
-    return reduce(DataFrame.unionByName, parts)
+    nulls = [_broken("null", c, F.col(c).isNull()) for c in ("id", *spec.amounts)]
+    repeated = table.where(F.col("id").isNotNull()).groupBy("id").count().where(F.col("count") > 1)
+    return _report(table, name, "id", nulls + _too_long(spec)).unionByName(
+        _report(repeated, name, "id", [_broken("duplicate", "id", F.lit(True))])
+    )
 
 
 def edit_violations(edits: DataFrame, name: str, spec: TableSpec) -> DataFrame:
     bodies = distinct_edits(edits).where(F.col("method").isin("POST", "PUT"))
-    return reduce(DataFrame.unionByName, _too_long(bodies, name, "edit_seq", spec))
+    return _report(bodies, name, "edit_seq", _too_long(spec))
 
 
 def valid_rows(table: DataFrame, spec: TableSpec) -> DataFrame:
