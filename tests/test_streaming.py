@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -119,6 +120,27 @@ def test_drained_loop_equals_burst_settlement(spark, folder, tmp_path):
     assert len(spark_rows(loop.drain())) == len(got)
 
 
+def test_running_loop_settles_orders_as_they_arrive(spark, tmp_path):
+    from settleflow.streaming.saga_loop import SagaLoop
+
+    folder = data_folder("sf0.001")
+    t = Tables(spark, folder)
+    loop = SagaLoop(spark, str(tmp_path / "running"), folder, t.customer_accounts, t.product_stock)
+    expected = jobs.order_saga(spark, folder).count()
+    running = loop.start("1 second")
+    try:
+        deadline = time.monotonic() + 120
+        seen = 0
+        while seen < expected and time.monotonic() < deadline:
+            time.sleep(2)
+            assert all(query.isActive for query in running)
+            seen = loop.verdicts().count() if list((tmp_path / "running" / "verdict_log").glob("*/_SUCCESS")) else 0
+    finally:
+        for query in running:
+            query.stop()
+    assert seen == expected
+
+
 def _replay_in_two_steps(spark, table, order_col, tmp_path, parts=4):
     """Write ``table`` as seq-ordered parts; return (source folder, move-in function)."""
     from settleflow.sources.sinks import write_in_order
