@@ -1,7 +1,7 @@
 """Exact parallel settlement of hot customers and products.
 
 The ledger rule is an ordered fold, so one entity's events normally run in
-one task. An entity with more events than an average shuffle partition holds
+one task. An entity with more events than an average core has to process
 would set the stage's duration. Its reservations are decided in rounds instead,
 each of them one running sum over all chunks of its events at once.
 
@@ -40,14 +40,14 @@ ACCEPT, REJECT = 1, 2
 
 
 def hot_threshold(spark: SparkSession, total: int) -> int:
-    """Events above which an entity is hot: the average shuffle partition's share of ``total``."""
-    return total // max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    """Events above which an entity is hot: one core's share of ``total``."""
+    return total // max(spark.sparkContext.defaultParallelism, 1)
 
 
 def hot_keys(events: DataFrame) -> list[int]:
-    """Keys (column ``_k``) with more events than an average shuffle partition.
+    """Keys (column ``_k``) with more events than an average core has to process.
 
-    There are fewer of them than shuffle partitions, whatever the input.
+    There are fewer of them than cores, whatever the input.
     """
     counts = events.groupBy("_k").agg(F.count(F.lit(1)).alias("n")).persist()
     total = counts.agg(F.sum("n")).collect()[0][0] or 0
@@ -135,7 +135,7 @@ def settle_hot(events: DataFrame, openings: DataFrame) -> tuple[DataFrame, DataF
     ``_a``, ``_r`` and ``_found``; the second has the columns of ``openings``.
     """
     zero = F.lit(0).cast("long")
-    # One opening for each hot entity, so fewer rows than shuffle partitions.
+    # One opening for each hot entity, so fewer rows than cores.
     placed = stored(
         events.join(F.broadcast(openings), "_k", "left")
         .repartitionByRange("_k", "seq")

@@ -218,8 +218,8 @@ def fold(
     entity. ``act`` overrides the per-event action (see :func:`action`).
     ``passthrough`` must include ``seq``.
 
-    Entities with more events than an average shuffle partition are settled in
-    parallel (see :mod:`settleflow.operators.hot_keys`), all others in order.
+    Entities with more events than one core's share are settled in parallel
+    (see :mod:`settleflow.operators.hot_keys`), all others in order.
 
     Returns the passthrough columns plus ``_k`` (entity key), ``_o`` (1 for an
     event, 2 for an entity's closing balance), ``_reply`` (0 none, 1 accept,

@@ -130,7 +130,7 @@ def flow_counts(order_log: DataFrame, settled: Settlement) -> DataFrame:
 def hot_entities(order_log: DataFrame) -> DataFrame:
     """Events per customer and per product, with their share of the side's events.
 
-    ``hot`` marks entities with more events than an average shuffle partition,
+    ``hot`` marks entities with more events than one core's share,
     which the ledgers settle apart from the rest (see
     :func:`settleflow.operators.hot_keys.hot_threshold`). Copies of one log
     record count once.

@@ -116,8 +116,9 @@ def test_daily_settlement_matches_model_and_reruns_cleanly(spark, folder, inputs
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """So many shuffle partitions that every busy entity counts as hot and spans several chunks."""
+def many_partitions(spark, monkeypatch):
+    """Every busy entity counts as hot, as on a large cluster, and spans several chunks."""
+    monkeypatch.setattr("settleflow.operators.hot_keys.hot_threshold", lambda spark, total: total // 40)
     settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
