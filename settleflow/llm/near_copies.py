@@ -10,7 +10,8 @@
 4. The components of the verified links are the groups.
 
 With 25 bands of 5 coordinates a pair at similarity 0.85 fails to become
-candidates of each other with a probability of about 4 in 10 million.
+candidates of each other with a probability of about 4 in 10 million; at 0.8
+it is about 5 in 100,000.
 """
 
 from __future__ import annotations
@@ -146,9 +147,10 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
     )
 
 
-def without_near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def without_near_copies(docs: DataFrame, *, percent: int = 85, id_column: str = "doc_id",
+                        text_column: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies; all columns, and rows with a null id, stay."""
-    found = near_copies(docs, id_column=id_column, text_column=text_column)
+    found = near_copies(docs, id_column=id_column, text_column=text_column, percent=percent)
     surplus = written(found.where("NOT kept").select(id_column), "surplus")
     known = docs.where(F.col(id_column).isNotNull())
     return (

@@ -111,6 +111,17 @@ def test_one_document_of_each_group_stays(docs):
     assert ids.count(None) == 2
 
 
+def test_pipeline_links_from_four_fifths(spark):
+    import corpus_pipeline
+
+    text = words(random.Random(9), 200)
+    # Of 196 shingles each, 176 are shared by the first two texts (0.81 of their union) and 171 by the last two (0.77).
+    rows = [(1, text), (2, [*text[:180], *"abcdefghijklmnopqrst"]), (3, None), (4, text[::-1]), (5, [*text[::-1][:175], *"abcdefghijklmnopqrstuvwxy"])]
+    pairs = spark.createDataFrame([(i, t and " ".join(t)) for i, t in rows], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, pairs, "").collect()) == [1, 3, 4, 5]
+    assert without_near_copies(pairs).count() == 5
+
+
 def test_near_copies_in_blocks_agree_with_one_block(docs, monkeypatch):
     from settleflow.llm import near_copies as module
 
