@@ -37,7 +37,7 @@ def similarity_sketch(elements: np.ndarray) -> np.ndarray:
         last = min(BINS, first + at_once)
         hashes = mix(elements[None, :] ^ _seeds(first, last)[:, None])
         low = np.uint64(64 - _BIN_BITS)
-        rounds = np.arange(last - first, dtype=np.uint64)[:, None] << np.uint64(64 - _BIN_BITS - _ROUND_BITS)
+        rounds = np.arange(first, last, dtype=np.uint64)[:, None] << np.uint64(64 - _BIN_BITS - _ROUND_BITS)
         value = (hashes << np.uint64(_BIN_BITS)) >> np.uint64(_BIN_BITS + _ROUND_BITS)
         ranked = ((hashes >> low) << low) | rounds | value
         ranked = np.sort(ranked[empty[hashes >> low]] if first else ranked.ravel())
@@ -47,7 +47,7 @@ def similarity_sketch(elements: np.ndarray) -> np.ndarray:
         place = np.searchsorted(ranked, bins << low)
         found = ranked[np.minimum(place, len(ranked) - 1)]
         fill = empty & (place < len(ranked)) & ((found >> low) == bins)
-        sketch[fill] = mix(found[fill] + np.uint64(first))
+        sketch[fill] = mix(found[fill])
         empty &= ~fill
         first = last
     for b in np.flatnonzero(empty):

@@ -142,6 +142,16 @@ def test_sketches_estimate_similarity():
         assert abs(np.mean(agreed) - shared / (2 * size - shared)) < 0.08
 
 
+def test_sketches_of_all_sizes_are_comparable():
+    rng = np.random.default_rng(2)
+    for size in (102, 128, 170, 256, 300):
+        differ = []
+        for _ in range(40):
+            pool = rng.integers(0, 1 << 63, size + 1, dtype=np.uint64)
+            differ.append((similarity_sketch(pool[:size]) != similarity_sketch(pool)).mean())
+        assert np.mean(differ) < 0.02, size
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, k) for k in range(101, 400)] + [(7, 7), (None, 3), (500, 499)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
