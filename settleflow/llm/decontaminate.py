@@ -93,8 +93,8 @@ def benchmark_hits(text: Column | str, grams: Grams) -> Column:
 
 
 def benchmark_grams(benchmark: DataFrame, *, width: int = WIDTH, slice_rows: int = 2_000_000,
-                    id_column: str = "item_id", text_column: str = "text") -> list[Grams]:
-    """The distinct windows of all items, in slices of about ``slice_rows``, which bounds what is broadcast.
+                    id_column: str = "item_id", text_column: str = "text") -> tuple[int, Iterator[Grams]]:
+    """The distinct windows of all items: the number of slices of about ``slice_rows``, and the slices.
 
     An item of fewer than ``width`` words is one window; items without words or id have none.
     """
@@ -103,14 +103,42 @@ def benchmark_grams(benchmark: DataFrame, *, width: int = WIDTH, slice_rows: int
         .select(F.col(id_column).cast("long").alias("item"), F.col(text_column).cast("string").alias("text"))
         .mapInPandas(_item_windows(width), "hash long, check long, width int, item long").distinct(), "grams")
     slices = max(1, -(-found.count() // slice_rows))
-    out = []
-    for k in range(slices):
+
+    def load(k: int) -> Grams:
         rows = found.where(F.pmod("hash", F.lit(slices)) == k).toPandas()
         hashes = rows["hash"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(hashes, kind="stable")
-        out.append(Grams(hashes[order], rows["check"].to_numpy(np.int64).view(np.uint64)[order],
-                         rows["width"].to_numpy(np.int32)[order], rows["item"].to_numpy(np.int64)[order]))
-    return out
+        return Grams(hashes[order], rows["check"].to_numpy(np.int64).view(np.uint64)[order],
+                     rows["width"].to_numpy(np.int32)[order], rows["item"].to_numpy(np.int64)[order])
+    return slices, iter([load(k) for k in range(slices)])
+
+
+def _with_hits(docs: DataFrame, benchmark: DataFrame, slice_rows: int, text_column: str) -> DataFrame:
+    """``docs`` with a column ``_hits``: each row's words, hit stretches and items over all slices of the benchmark."""
+    text = F.col(text_column).cast("string")
+    slices, passes = benchmark_grams(benchmark, slice_rows=slice_rows)
+    if slices == 1:
+        return docs.withColumn("_hits", benchmark_hits(text, next(passes)))
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "texts")
+    found = None
+    for grams in passes:
+        part = written(rows.select("_row", benchmark_hits(text, grams).alias("_hits")), "hits")
+        # The first slice has a row for every text; the others add only their hits.
+        found = part if found is None else found.unionByName(part.where(F.size("_hits.spans") > 0))
+    joined = found.groupBy("_row").agg(F.struct(
+        F.first("_hits.n_words").alias("n_words"), F.flatten(F.collect_list("_hits.spans")).alias("spans"),
+        F.flatten(F.collect_list("_hits.items")).alias("items")).alias("_hits"))
+    return rows.join(joined, "_row").drop("_row")
+
+
+#: Words inside any of the stretches, which may overlap.
+_N_HIT = """aggregate(array_sort(_hits.spans), struct(0L AS n, 0L AS upto),
+    (a, s) -> struct(a.n + greatest(s.end - greatest(s.start, a.upto), 0L) AS n, greatest(a.upto, s.end) AS upto),
+    a -> a.n)"""
+
+
+def _contaminated(percent: int) -> Column:
+    return (F.expr(_N_HIT) > 0) & (100 * F.expr(_N_HIT) >= percent * F.col("_hits.n_words"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, *, percent: int = 5, slice_rows: int = 2_000_000,
@@ -120,35 +148,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, percent: int = 5, sl
 
     Null and empty texts have no words. A passage counts wherever and however often it occurs.
     """
-    source = docs.select(F.col(id_column), F.col(text_column).cast("string").alias("text"))
-    passes = benchmark_grams(benchmark, slice_rows=slice_rows)
-    if len(passes) == 1:
-        found = source.select(id_column, benchmark_hits("text", passes[0]).alias("hits")).select(
-            id_column, "hits.n_words", "hits.spans", "hits.items")
-    else:
-        parts = [written(source.select(id_column, F.xxhash64("text").alias("text"), benchmark_hits("text", p).alias("hits")),
-                         "hits") for p in passes]
-        union = parts[0]
-        for part in parts[1:]:
-            union = union.unionByName(part)
-        found = union.groupBy(id_column, "text").agg(
-            F.first("hits.n_words").alias("n_words"), F.flatten(F.collect_list("hits.spans")).alias("spans"),
-            F.flatten(F.collect_list("hits.items")).alias("items"))
-    covered = F.expr("""aggregate(array_sort(spans), struct(0L AS n, 0L AS upto),
-        (a, s) -> struct(a.n + greatest(s.end - greatest(s.start, a.upto), 0L) AS n, greatest(a.upto, s.end) AS upto),
-        a -> a.n)""")
-    return (
-        found.withColumn("n_hit", covered)
-        .withColumn("items", F.expr("array_sort(transform(array_distinct(items), i -> string(i)))"))
-        .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
-        .select(id_column, "n_words", "n_hit", "items", "contaminated")
-    )
-
-
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, *, percent: int = 5, text_column: str = "text") -> DataFrame:
+    return _with_hits(docs.select(id_column, text_column), benchmark, slice_rows, text_column).select(
+        id_column, "_hits.n_words", F.expr(_N_HIT).alias("n_hit"),
+        F.expr("array_sort(transform(array_distinct(_hits.items), i -> string(i)))").alias("items"),
+        _contaminated(percent).alias("contaminated"))
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, *, percent: int = 5, slice_rows: int = 2_000_000,
+                         text_column: str = "text") -> DataFrame:
     """``docs`` without its contaminated rows; all columns, and all other rows, stay as they are."""
-    for grams in benchmark_grams(benchmark):
-        hits = benchmark_hits(F.col(text_column).cast("string"), grams)
-        share = F.aggregate(hits["spans"], F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-        docs = docs.where(~((share > 0) & (100 * share >= percent * hits["n_words"])))
-    return docs
+    return _with_hits(docs, benchmark, slice_rows, text_column).where(~_contaminated(percent)).drop("_hits")

@@ -341,11 +341,23 @@ def test_contamination_equals_brute_force(spark):
     for rows in (2_000_000, 10):  # in one pass and in several
         got = contamination(docs, benchmark, slice_rows=rows).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in got} == expected
-    left = {r.doc_id for r in without_contaminated(docs, benchmark).collect()}
-    assert left == {i for i, e in expected.items() if not e[3]}
+        left = [r.doc_id for r in without_contaminated(docs, benchmark, slice_rows=rows).collect()]
+        assert sorted(left) == [i for i, e in expected.items() if not e[3]]
     assert without_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_hits_of_all_benchmark_slices_add_up(spark):
+    rng = random.Random(10)
+    passages, text = [words(rng, 13) for _ in range(8)], words(rng, 2080 - 8 * 13)
+    for k, passage in enumerate(passages):  # 5 % of the words in all, less in any slice
+        text[200 * k : 200 * k] = passage
+    docs = spark.createDataFrame([(1, " ".join(text)), (1, " ".join(text)), (2, "a b"), (2, "a b")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(p)) for k, p in enumerate(passages)], "item_id long, text string")
+    assert [r.doc_id for r in without_contaminated(docs, benchmark, slice_rows=2).collect()] == [2, 2]
+    found = contamination(docs, benchmark, slice_rows=2).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_hit) for r in found) == [(1, 2080, 104)] * 2 + [(2, 2, 0)] * 2
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(8)
     vectors = rng.standard_normal((3000, 16)) * rng.uniform(0.5, 2, (3000, 1))
