@@ -94,9 +94,10 @@ def benchmark_hits(text: Column | str, grams: Grams) -> Column:
 
 def benchmark_grams(benchmark: DataFrame, *, width: int = WIDTH, slice_rows: int = 2_000_000,
                     id_column: str = "item_id", text_column: str = "text") -> tuple[int, Iterator[Grams]]:
-    """The distinct windows of all items: the number of slices of about ``slice_rows``, and the slices.
+    """The distinct windows of all items: the number of slices of about ``slice_rows``, and the slices one at a time.
 
-    An item of fewer than ``width`` words is one window; items without words or id have none.
+    Each slice is loaded when it is asked for, which bounds what is held and broadcast. An item of fewer than
+    ``width`` words is one window; items without words or id have none.
     """
     found = written(
         benchmark.where(F.col(id_column).isNotNull())
@@ -110,7 +111,7 @@ def benchmark_grams(benchmark: DataFrame, *, width: int = WIDTH, slice_rows: int
         order = np.argsort(hashes, kind="stable")
         return Grams(hashes[order], rows["check"].to_numpy(np.int64).view(np.uint64)[order],
                      rows["width"].to_numpy(np.int32)[order], rows["item"].to_numpy(np.int64)[order])
-    return slices, iter([load(k) for k in range(slices)])
+    return slices, map(load, range(slices))
 
 
 def _with_hits(docs: DataFrame, benchmark: DataFrame, slice_rows: int, text_column: str) -> DataFrame:
@@ -125,6 +126,7 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, slice_rows: int, text_colu
         part = written(rows.select("_row", benchmark_hits(text, grams).alias("_hits")), "hits")
         # The first slice has a row for every text; the others add only their hits.
         found = part if found is None else found.unionByName(part.where(F.size("_hits.spans") > 0))
+        del grams  # so that only one slice is held while the next is loaded
     joined = found.groupBy("_row").agg(F.struct(
         F.first("_hits.n_words").alias("n_words"), F.flatten(F.collect_list("_hits.spans")).alias("spans"),
         F.flatten(F.collect_list("_hits.items")).alias("items")).alias("_hits"))
