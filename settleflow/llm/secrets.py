@@ -30,8 +30,16 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 WINDOW = 20
 #: Character classes with the entropy in bits that a window must exceed; a string belongs to the first that fits.
-CLASSES = ((re.compile(r"[0-9]+"), None), (re.compile(r"[0-9a-fA-F]+"), 3.0), (re.compile(r"[A-Za-z]+"), 4.0),
-           (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.85))
+#: Letters and digits need less where they alternate as they hardly do in names: small alphabets can't reach more.
+CLASSES = (
+    (re.compile(r"[0-9]+"), None),
+    (re.compile(r"[0-9a-fA-F]+"), 3.0),
+    (re.compile(r"[A-Za-z]+"), 4.0),
+    (re.compile(r"(?=(?:[a-z]*[0-9]+[a-z]){2})[a-z0-9]+"), 3.3),
+    (re.compile(r"(?=[A-Z]*[0-9]+[A-Z])[A-Z0-9]+"), 3.25),
+    (re.compile(r"(?=(?:.*?(?:[a-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z][A-Z0-9])){3})[A-Za-z0-9]+"), 3.6),
+    (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.85),
+)
 _PART = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Strings that look random but aren't secret.
 ALLOWED = (

@@ -290,6 +290,18 @@ def test_known_secrets_and_random_strings():
     assert redact(None) is None and redact("") == ""
 
 
+def test_random_keys_of_every_alphabet_are_found():
+    rng = random.Random(11)
+    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    for alphabet in (lower + "0123456789", upper + "234567", upper + "0123456789", lower + upper + "0123456789"):
+        for length in (20, 24, 32, 40):
+            keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(1000)]
+            assert sum(bool(find_secrets(f"key {k} end")) for k in keys) >= 950, (alphabet, length)
+    for name in ("covid19vaccinationcentre", "windowsserver2019datacenter", "QuarterlyReport2024Final", "chapter12introduction",
+                 "internationalization2", "XMLHttpRequest2Factory", "IPv6AddressResolver2Impl"):
+        assert find_secrets(name) == [], name
+
+
 def test_window_entropy_equals_its_definition():
     from settleflow.llm.secrets import random_span
 
