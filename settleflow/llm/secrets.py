@@ -4,13 +4,15 @@ Known forms are assignments to a credential's name, access key ids and long
 hexadecimal strings. Beyond those, a window slides over each long unbroken
 string and keeps the count of every character in it; where the Shannon entropy
 of the window exceeds what its character class allows for words and names, the
-string counts as a secret, unless an allowed pattern explains it.
+string counts as a secret, unless an allowed pattern explains it. Known forms
+and allowed words beside a random string, as in a path, don't hide it.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from math import log2
 
 import pandas as pd
@@ -41,6 +43,9 @@ CLASSES = (
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.85),
 )
 _PART = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_TOKEN = re.compile(r"[A-Za-z0-9]{20,}")
+_WORD = re.compile(r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]+|[A-Z]+)(?![A-Za-z0-9])")
+_SEGMENT = re.compile(r"[A-Za-z0-9_-]+")
 #: Strings that look random but aren't secret.
 ALLOWED = (
     r"(?i)example|sample|placeholder|x{8}",
@@ -71,6 +76,33 @@ def random_span(text: str, limit: float, window: int = WINDOW) -> tuple[int, int
     return None if first is None else (first, last)
 
 
+def _without(start: int, end: int, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The stretches of ``start`` to ``end`` that the ascending ``spans`` leave, if a window fits in."""
+    for a, b in spans:
+        if a < end and start < b:
+            if a - start >= WINDOW:
+                yield start, a
+            start = b
+    if end - start >= WINDOW:
+        yield start, end
+
+
+def _random_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int]]:
+    """Stretches of an unbroken string that look random: in the whole of it, and in each token between separators."""
+    found: list[tuple[int, int]] = []
+    for start, end in {(0, len(text)), *(m.span() for m in _TOKEN.finditer(text))}:
+        part = text[start:end]
+        limit = next(bits for form, bits in CLASSES if form.fullmatch(part))
+        if limit is not None and not allowed.search(part) and (span := random_span(part, limit)):
+            found.append((start + span[0], start + span[1]))
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(found):
+        if merged and start < merged[-1][1]:
+            start, end = merged[-1][0], max(end, merged.pop()[1])
+        merged.append((start, end))
+    return merged
+
+
 def find_secrets(text: str | None, allowed: re.Pattern | None = None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret in the whole text, by start and kind; ends are exclusive."""
     found: list[tuple[str, int, int]] = []
@@ -86,12 +118,11 @@ def find_secrets(text: str | None, allowed: re.Pattern | None = None) -> list[tu
     known = sorted((a, b) for _, a, b in found)
     for start, run in runs:
         for part in _PART.finditer(run):
-            begin, end = start + part.start(), start + part.end()
-            limit = next(bits for form, bits in CLASSES if form.fullmatch(part[0]))
-            if limit is None or any(a < end and begin < b for a, b in known) or allowed.search(part[0]):
-                continue
-            if span := random_span(part[0], limit):
-                found.append(("entropy", begin + span[0], begin + span[1]))
+            harmless = [m.span() for m in _WORD.finditer(run, *part.span()) if allowed.search(m[0])]
+            harmless += [m.span() for m in _SEGMENT.finditer(run, *part.span()) if allowed.fullmatch(m[0])]
+            cut = sorted(known + [(start + a, start + b) for a, b in harmless])
+            for begin, end in _without(start + part.start(), start + part.end(), cut):
+                found += [("entropy", begin + a, begin + b) for a, b in _random_spans(text[begin:end], allowed)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

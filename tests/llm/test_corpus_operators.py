@@ -302,6 +302,15 @@ def test_random_keys_of_every_alphabet_are_found():
         assert find_secrets(name) == [], name
 
 
+def test_random_keys_beside_allowed_words_and_known_forms():
+    key, digits = "q7Zk2LmX9vTb4RwYp8Nc", "0a1b2c3d4e" * 4
+    for text in (f"https://h.org/sample/{key}", f"{digits}/{key}", f"{key}/{digits}", f"example-{key}", f"x9sample/{key}"):
+        assert key not in redact(text) and digits not in redact(text), text
+    for text in (f"sample{key}", "files/123e4567-e89b-12d3-a456-426614174000", "an/example/of-words-joined-to-a-path",
+                 "q7Zk2LmX9vT/b4RwYp8Nc/bPxRfiEXAMPLEKEY"):
+        assert find_secrets(text) == [], text
+
+
 def test_window_entropy_equals_its_definition():
     from settleflow.llm.secrets import random_span
 
