@@ -17,6 +17,7 @@ from settleflow.llm.neighbours import nearest
 from settleflow.llm.packing import pack_documents
 from settleflow.llm.secrets import secret_spans
 from settleflow.llm.shards import interleaved_shards
+from settleflow.llm.simhash_groups import simhash_groups
 from settleflow.llm.token_files import read_token_files, write_token_files
 from settleflow.llm.toxicity import fit, toxicity
 from settleflow.llm.url_rules import DEFAULT_RULES, judge_urls, site_rule
@@ -103,3 +104,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, read them back, and return what the records say."""
     files = write_warc(read(spark, folder, "pages"), new_folder(spark, "warc"))
     return read_warc(spark, files).drop("payload", "url")
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of documents that near fingerprints connect."""
+    return simhash_groups(read(spark, folder, "documents"))
