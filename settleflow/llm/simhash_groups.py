@@ -49,7 +49,8 @@ def _compare(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
 def _links(points: DataFrame, *, shard_points: int, block_points: int, sample: int) -> DataFrame:
     """Links between distinct fingerprints (column ``point``) that connect all pairs of at most three different bits."""
     total = points.count()
-    known = points.orderBy(F.xxhash64("point", F.lit(1))).limit(sample).collect()
+    one_in = max(1.0, total / sample)  # chosen by hash, so no task gathers more than its share
+    known = points.where(F.pmod(F.xxhash64("point", F.lit(1)), F.lit(1 << 30)) < int((1 << 30) / one_in)).collect()
     held = np.array([row.point for row in known], dtype=np.int64).view(np.uint64)
     trees = [grow(halves(held, half), shard_points * len(held) / max(1, total), seed=half) for half in (0, 1)]
 
@@ -81,7 +82,7 @@ def simhash_groups(docs: DataFrame, *, id_column: str = "doc_id", text_column: s
     ``component_id`` is the smallest id that links reach, the row's own included. Texts of fewer than three words are
     one shingle; null, empty and blank texts have the fingerprint zero and are linked like any other. Repeated rows
     are judged alike; of rows that share an id but not their text each goes by its own text. A null id gets the
-    component of its text. The trees are grown from at most ``sample`` fingerprints; a shard of more than
+    component of its text. The trees are grown from about ``sample`` fingerprints at most; a shard of more than
     ``block_points`` is compared in pairs of blocks, spread over tasks.
     """
     source = docs.select(F.col(id_column).cast("long").alias("id"),
