@@ -149,11 +149,16 @@ def near_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str
 
 def without_near_copies(docs: DataFrame, *, percent: int = 85, id_column: str = "doc_id",
                         text_column: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near copies; all columns, and rows with a null id, stay."""
-    found = near_copies(docs, id_column=id_column, text_column=text_column, percent=percent)
-    surplus = written(found.where("NOT kept").select(id_column), "surplus")
-    known = docs.where(F.col(id_column).isNotNull())
-    return (
-        known.join(surplus, id_column, "left_anti").dropDuplicates([id_column])
-        .unionByName(docs.where(F.col(id_column).isNull()))
-    )
+    """``docs`` with one row of each group of near copies, one with the smallest id.
+
+    Rows are told apart by their place, not by their id: of repeated rows one stays, and texts that share an id but
+    are no near copies of each other all stay. Rows with a null id or without words stay.
+    """
+    own = "_row" + "_" * sum(c.startswith("_row") for c in docs.columns)
+    placed = written(docs.withColumn(own, F.monotonically_increasing_id()), "documents")
+    found = near_copies(placed.where(F.col(id_column).isNotNull()), id_column=own, text_column=text_column, percent=percent)
+    members = written(found.select(own, F.col("component_id").alias("group"))
+                      .join(placed.select(own, F.col(id_column).alias("id")), own), "members")
+    first = members.groupBy("group").agg(F.min(F.struct("id", own)).alias("stays"), F.count("*").alias("rows")).where("rows > 1")
+    surplus = written(members.join(first, "group").where(F.col(own) != F.col(f"stays.{own}")).select(own), "surplus")
+    return placed.join(surplus, own, "left_anti").drop(own)

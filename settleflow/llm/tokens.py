@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -19,7 +20,7 @@ import numpy as np
 from settleflow.llm.words import span_hashes
 
 _PIECE = 1 << 20
-_KNOWN = 800_000
+_KNOWN = 600_000
 _TOGETHER = 64
 
 # Byte classes: letters, digits, other printable ASCII, the apostrophe, the space, other ASCII white space, the rest.
@@ -74,19 +75,23 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         build = json.loads(self.tokenizer.to_str())
         splitter = build.get("pre_tokenizer") or {}
         self.cuts = (
             build["model"]["type"] == "BPE" and not build.get("normalizer") and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
         )
+        # Text that spells an added token is that token, and ends the text before it.
+        added = build.get("added_tokens") or []
+        self.cuts = self.cuts and not any(t[flag] for t in added for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+        self.added = {t["content"]: t["id"] for t in added}
+        self.find_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
         line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.cuts = self.cuts and len(line_break) == 1
         self.line_break = line_break[0] if line_break else None
-        self.slots: dict[int, int] = {}
-        self.starts = np.zeros(0, dtype=np.int64)
-        self.sizes = np.zeros(0, dtype=np.int64)
+        self.names = np.zeros(0, dtype=np.uint64)  # hashes of the known pieces, ascending
+        self.starts = np.zeros(0, dtype=np.int32)  # where the ids of each begin
+        self.sizes = np.zeros(0, dtype=np.int32)
         self.ids = np.zeros(0, dtype=np.uint32)
 
     def _encode_plain(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -97,17 +102,15 @@ class Encoder:
         ends = np.flatnonzero(ids == self.line_break)
         return np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
 
-    def _learn(self, hashes: np.ndarray, pieces: list[str], plain: np.ndarray) -> None:
-        """Keep the ids of new pieces; those not ``plain`` hold breaks or rare characters and are encoded one by one."""
-        sizes, ids = self._encode_plain([pieces[k] for k in np.flatnonzero(plain)])
+    def _encode_pieces(self, pieces: list[str], plain: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, sizes and ids of pieces; those not ``plain`` hold breaks or rare characters and are encoded one by one."""
+        few, ids = self._encode_plain([pieces[k] for k in np.flatnonzero(plain)])
         rest = [e.ids for e in self.tokenizer.encode_batch_fast([pieces[k] for k in np.flatnonzero(~plain)], add_special_tokens=False)]
-        sizes = np.concatenate([sizes, np.fromiter(map(len, rest), dtype=np.int64, count=len(rest))])
-        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(rest), dtype=np.uint32)])
-        names = np.concatenate([hashes[plain], hashes[~plain]]).tolist()
-        self.slots.update(zip(names, range(len(self.slots), len(self.slots) + len(names)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, ids])
+        sizes, starts = np.zeros((2, len(pieces)), dtype=np.int32)
+        sizes[plain], sizes[~plain] = few, [len(x) for x in rest]
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return starts, sizes, np.concatenate([ids, np.fromiter(chain.from_iterable(rest), dtype=np.uint32)])
 
     def _many(self, buffers: list[bytes]) -> Iterator[np.ndarray]:
         """Ids of texts that fit one buffer."""
@@ -126,23 +129,29 @@ class Encoder:
         text = kinds[starts] != _END
         starts, stops = starts[text], stops[text]
         distinct, first, which = np.unique(span_hashes(data, starts, stops), return_index=True, return_inverse=True)
-        names = distinct.tolist()
-        new = [k for k, name in enumerate(names) if name not in self.slots]
-        kept = len(self.slots), len(self.ids)
-        if new:
+        place = np.searchsorted(self.names, distinct)
+        known = np.zeros(len(distinct), dtype=bool)
+        inside = place < len(self.names)
+        known[inside] = self.names[place[inside]] == distinct[inside]
+        begins, lengths, pool = np.zeros(len(distinct), dtype=np.int32), np.zeros(len(distinct), dtype=np.int32), self.ids
+        begins[known], lengths[known] = self.starts[place[known]], self.sizes[place[known]]
+        new = np.flatnonzero(~known)
+        if len(new):
             begin, end = starts[first[new]], stops[first[new]]
             plain = (np.maximum.reduceat(kinds, starts)[first[new]] <= _SPACE) & (kinds[end - 1] < _SPACE)
             pieces = [buffer[a:b].decode("utf-8") for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
-            self._learn(distinct[new], pieces, plain)
-        slot = np.fromiter(map(self.slots.__getitem__, names), dtype=np.int64, count=len(names))[which]
-        sizes = self.sizes[slot]
-        after = np.cumsum(sizes)
+            begins[new], lengths[new], fresh = self._encode_pieces(pieces, plain)
+            begins[new] += len(pool)
+            pool = np.concatenate([pool, fresh])
+            if len(self.names) + len(new) <= _KNOWN:  # common pieces come early and stay; later ones are for the texts at hand only
+                self.names = np.insert(self.names, place[new], distinct[new])
+                self.starts = np.insert(self.starts, place[new], begins[new])
+                self.sizes = np.insert(self.sizes, place[new], lengths[new])
+                self.ids = pool
+        sizes = lengths[which]
+        after = np.cumsum(sizes, dtype=np.int64)
         total = int(after[-1]) if len(after) else 0
-        ids = self.ids[np.repeat(self.starts[slot] - (after - sizes), sizes) + np.arange(total)]
-        if len(self.slots) > _KNOWN:  # common pieces came early and stay; these are for the texts at hand only
-            for k in new:
-                del self.slots[names[k]]
-            self.starts, self.sizes, self.ids = self.starts[: kept[0]], self.sizes[: kept[0]], self.ids[: kept[1]]
+        ids = pool[np.repeat(begins[which] - (after - sizes), sizes) + np.arange(total)]
         done = 0
         for pieces in np.searchsorted(starts, ends).tolist():
             stop = int(after[pieces - 1]) if pieces else 0
@@ -175,6 +184,13 @@ class Encoder:
             if not self.cuts:
                 yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
                 continue
+            if self.find_added and len(parts := self.find_added.split(text)) > 1:
+                yield from self._many(pending)
+                pending, size = [], 0
+                marks = [np.array([self.added[mark]], dtype=np.uint32) for mark in parts[1::2]]
+                plain = list(self.encode(parts[::2]))
+                yield np.concatenate([plain[0], *chain.from_iterable(zip(marks, plain[1:], strict=True))])
+                continue
             buffer = text.encode("utf-8")
             if size + len(buffer) > _PIECE:
                 yield from self._many(pending)

@@ -104,7 +104,8 @@ def fit(docs: DataFrame, labels: DataFrame, *, sample: int = 20_000, id_column:
 
     Of more than ``sample`` labelled ids, those with the smallest hashes are taken, so the work in the one
     training task and what it reads are bounded at any size of the corpus. Null ids and labels are left out;
-    if an id repeats, its largest label and first text count. Without labels every score is 0.5.
+    if an id repeats, its largest label and first text count. Without labels of both kinds nothing can be
+    learned: the model is empty and every score is 0.5.
     """
     chosen = (
         labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull())
@@ -118,6 +119,8 @@ def fit(docs: DataFrame, labels: DataFrame, *, sample: int = 20_000, id_column:
 
     def learn(_: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["order", "id"]).drop_duplicates("id")
+        if frame["label"].nunique() < 2:
+            return pd.DataFrame({"places": [[]], "weights": [[]], "bias": [0.0]})
         model = train(frame["text"], frame["label"])
         return pd.DataFrame({"places": [model.places], "weights": [model.weights], "bias": [model.bias]})
 

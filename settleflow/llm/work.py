@@ -12,6 +12,17 @@ from settleflow.sources.tables import table_path
 from settleflow.sources.workspace import new_folder
 
 
+_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send rows to Python workers in batches of at most 8 MB, since texts can be long; a smaller setting stays."""
+    held = int(spark.conf.get(_BATCH).rstrip("b"))
+    if not 0 < held <= _BATCH_BYTES:
+        spark.conf.set(_BATCH, f"{_BATCH_BYTES}b")
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new table in the shared checkpoint folder and return a reader of it.
 
@@ -19,6 +30,7 @@ def written(df: DataFrame, label: str) -> DataFrame:
     the work before, and plans its own exchanges, which lets Spark split skewed joins.
     """
     spark = df.sparkSession
+    bound_batches(spark)
     path = new_folder(spark, label)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -41,4 +53,5 @@ def ship_package(spark: SparkSession) -> None:
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables, with all its columns."""
     ship_package(spark)
+    bound_batches(spark)
     return spark.read.parquet(table_path(folder, name))

@@ -6,12 +6,14 @@ import os
 import random
 import re
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from settleflow.llm import simple8b
 from settleflow.llm.components import components
@@ -122,6 +124,22 @@ def test_pipeline_links_from_four_fifths(spark):
     assert without_near_copies(pairs).count() == 5
 
 
+def test_different_texts_under_one_id_stay(spark):
+    text = " ".join(words(random.Random(4), 50))
+    rows = [(1, text, 5), (1, "something else altogether in few words", 5), (2, text, 5), (2, text, 5), (3, "", 5), (3, "", 5)]
+    left = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string, _row int"))
+    assert sorted(map(tuple, left.collect())) == sorted([rows[0], rows[1], rows[4], rows[5]])
+
+
+def test_pipeline_keeps_all_documents_without_usable_labels(spark, docs, tmp_path):
+    import corpus_pipeline
+
+    for labels in ([], [(1, None)], [(12, 1), (13, 1)]):
+        folder = tmp_path / str(len(labels))
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
+        assert corpus_pipeline.drop_toxic(spark, docs, str(folder)).count() == docs.count()
+
+
 def test_near_copies_in_blocks_agree_with_one_block(docs, monkeypatch):
     from settleflow.llm import near_copies as module
 
@@ -216,6 +234,8 @@ def test_ids_equal_those_of_whole_texts(texts):
 
 
 ENCODER = Encoder(TOKENIZER)
+PLAIN = Tokenizer.from_file(TOKENIZER)
+END = "<|endoftext|>"
 
 
 def test_other_tokenizers_get_whole_texts():
@@ -224,8 +244,25 @@ def test_other_tokenizers_get_whole_texts():
     assert next(other.encode(["Some Text  here"])).tolist() == other.tokenizer.encode("Some Text  here", add_special_tokens=False).ids
 
 
+@lru_cache
 def ids_of(text, end):
-    return [*ENCODER.tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return [*PLAIN.encode(text or "", add_special_tokens=False).ids, end]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([END, END[:-1], "<|", "|>", "endoftext", " ", "\n", "it's", "a1", "é", "."]), max_size=9), max_size=5))
+def test_texts_that_spell_special_tokens(texts):
+    texts = ["".join(parts) for parts in texts]
+    assert [ids.tolist() for ids in ENCODER.encode(texts)] == [PLAIN.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_ids_stay_right_when_no_more_pieces_are_kept(monkeypatch):
+    monkeypatch.setattr("settleflow.llm.tokens._KNOWN", 50)
+    few, rng = Encoder(TOKENIZER), random.Random(1)
+    for _ in range(5):
+        texts = [" ".join(words(rng, 30)) + "\n\n" + END for _ in range(4)]
+        assert [ids.tolist() for ids in few.encode(texts)] == [PLAIN.encode(t, add_special_tokens=False).ids for t in texts]
+        assert len(few.names) <= 50
 
 
 def test_pieces_rebuild_documents_and_fill_sequences(docs):
