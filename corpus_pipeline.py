@@ -21,29 +21,37 @@ from settleflow.llm.work import read, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that a model trained on the labelled ones scores below one half."""
+    """Documents that a model trained on the labelled ones scores below one half; all, if no labels can teach one.
+
+    Null and empty texts get the score of an ordinary text, and repeated rows the same score.
+    """
     model = fit(docs, read(spark, folder, "labels"))
+    if not len(model.places):
+        return docs
     return docs.where(toxicity(model, F.col("text").cast("string")) < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, which share at least four fifths of their five-word shingles."""
+    """One document of each group of near copies, which share at least four fifths of their five-word shingles.
+
+    Of repeated rows one stays; those with a null id or without words all stay.
+    """
     return without_near_copies(docs, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents of which less than a twentieth lies in benchmark passages."""
+    """Documents of which less than a twentieth lies in benchmark passages, null and empty texts among them."""
     return without_contaminated(docs, read(spark, folder, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with secrets in their texts replaced by a mark."""
+    """All documents, with secrets in their texts replaced by a mark; null texts stay null."""
     clean = docs.withColumn("text", without_secrets("text"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of all documents in training sequences of 2048 token ids."""
+    """The pieces of all documents in training sequences of 2048 token ids; a null or empty text is its end mark alone."""
     return pack_documents(docs, default_tokenizer())
 
 
