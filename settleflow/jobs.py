@@ -25,7 +25,7 @@ from settleflow.sources import sinks, topics
 from settleflow.sources.tables import Tables
 from settleflow.sources.workspace import new_folder
 from settleflow.schemas import CUSTOMERS, PRODUCTS, REPLY_LOG, TOPIC_RECORDS
-from settleflow.streaming import ledger_stream, reply_stream, saga_loop
+from settleflow.streaming import ledger_stream, live_settlement as live, reply_stream, saga_loop
 
 CUSTOMER_TEXT = ["first_name", "last_name", "address"]
 PRODUCT_TEXT = ["code", "name", "color"]
@@ -714,3 +714,23 @@ def settle_new_orders(spark: SparkSession, folder: str, out: str | None = None)
     sinks.write_snapshot(settled.products, os.path.join(run, "product_stock"))
     settled.release()
     return answers
+
+
+def live_settlement(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Balances after the running settlement of the whole log, with every table edit reaching the orders after it.
+
+    Below ``out`` are the orders table, the verdict log, each side's ledger rows, replies, changed balances and dead
+    letters, and the closing tables. A repeated run with the same ``out`` continues where the last one stopped.
+    """
+    t = Tables(spark, folder)
+    run = out or new_folder(spark, "live_settlement")
+    tables = {PAYMENT.name: (t.customer_accounts, t.account_edits), STOCK.name: (t.product_stock, t.stock_edits)}
+    loop = live.edited_settlement(spark, t.order_log, tables, run)
+    sinks.append_new_keys(_orders_rows(loop.verdicts()), os.path.join(run, "orders"), "id")
+    closing = []
+    for side, name in ((PAYMENT, "customer_accounts"), (STOCK, "product_stock")):
+        path = os.path.join(run, "closing", name)
+        if not sinks.folder_exists(spark, os.path.join(path, "_SUCCESS")):
+            sinks.write_snapshot(live.closing_table(loop, *tables[side.name], side), path)
+        closing.append(spark.read.parquet(path))
+    return followups.balance_rows(*closing)

@@ -77,6 +77,16 @@ STOCK_EDITS = _struct(*_EDIT_HEAD, *[(f.name, f.dataType) for f in PRODUCTS.fiel
 
 ORDER_REQUESTS = _struct(("request_id", StringType()), ("received_at", TimestampType()), *ORDER_BODY)
 
+# The lanes of an arrival log. At one place edits come first; verdicts without a place come before all else.
+EDIT_LANE, VERDICT_LANE, ORDER_LANE = -1, 0, 1
+
+# One side's order events and table edits in the order in which they take effect.
+ARRIVAL_LOG = StructType([
+    *ORDER_LOG.fields,
+    *_struct(("pos", LongType()), ("lane", IntegerType()), ("effect", StringType()), ("set_available", LongType()),
+             ("set_reserved", LongType())).fields,
+])
+
 # Rows of the orders table: one stored verdict per order id.
 ORDERS_TABLE = _struct(*ORDER_BODY)
 
