@@ -20,12 +20,12 @@ from settleflow.operators import conform, edits, generate, intake, replies, view
 from settleflow.operators.ledger import PAYMENT, STOCK, closing_balances, ledger_rows, run_ledger
 from settleflow.functions.verdict import verdict_source, verdict_status
 from settleflow.operators.numbering import number_rows
-from settleflow.plans import daily, edited_ledgers, followups, reports, serial, settlement
+from settleflow.plans import daily, delays, edited_ledgers, followups, recovery, reports, serial, settlement
 from settleflow.sources import sinks, topics
 from settleflow.sources.tables import Tables
 from settleflow.sources.workspace import new_folder
 from settleflow.schemas import CUSTOMERS, PRODUCTS, REPLY_LOG, TOPIC_RECORDS
-from settleflow.streaming import ledger_stream, live_settlement as live, reply_stream, saga_loop
+from settleflow.streaming import expired_replies, ledger_stream, live_settlement as live, reply_stream, saga_loop
 
 CUSTOMER_TEXT = ["first_name", "last_name", "address"]
 PRODUCT_TEXT = ["code", "name", "color"]
@@ -734,3 +734,42 @@ def live_settlement(spark: SparkSession, folder: str, out: str | None = None) ->
             sinks.write_snapshot(live.closing_table(loop, *tables[side.name], side), path)
         closing.append(spark.read.parquet(path))
     return followups.balance_rows(*closing)
+
+
+def settlement_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hour, how long orders waited for each reply and for their verdict, and how many never got one."""
+    t = Tables(spark, folder)
+    return delays.settlement_delays(t.order_log, t.reply_log)
+
+
+def recover_settlement(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Balances after a crash, rebuilt from the tables' backup, the captured replies and the order log.
+
+    Below ``out`` go both tables, the verdicts that nobody had recorded, as log records, and their rows of the orders table.
+    """
+    t = Tables(spark, folder)
+    run = out or new_folder(spark, "recovery")
+    verdicts, _ = replies.reply_verdicts_with_rejects(t.reply_log)
+    missing = recovery.unrecorded_verdicts(t.order_log, verdicts).select(
+        "id", "customer_id", "product_id", "product_count", "price", "status", "source", "ts")
+    sinks.append_new_keys(missing.select(F.col("id").alias("key"), "*"), os.path.join(run, "verdict_log"), "key")
+    missing = spark.read.parquet(os.path.join(run, "verdict_log")).drop("key")
+    sinks.append_new_keys(missing.drop("ts"), os.path.join(run, "orders"), "id")
+    tables = []
+    for name, side in (("customer_accounts", PAYMENT), ("product_stock", STOCK)):
+        path = os.path.join(run, name)
+        if not sinks.folder_exists(spark, os.path.join(path, "_SUCCESS")):
+            rows = recovery.recovered_table(getattr(t, name), t.reply_log, t.order_log, missing, side)
+            sinks.write_snapshot(rows, path)
+        tables.append(spark.read.parquet(path))
+    return followups.balance_rows(*tables)
+
+
+def stream_expired_replies(spark: SparkSession, folder: str, parts: int = 4) -> DataFrame:
+    """Replies that expired without a partner, reported by a stream that reads the reply log in its order."""
+    run = new_folder(spark, "stream_expired_replies")
+    source = os.path.join(run, "source")
+    sinks.write_in_order(Tables(spark, folder).reply_log, "seq", parts, source)
+    rows = spark.readStream.schema(REPLY_LOG).option("maxFilesPerTrigger", 1).parquet(source + "/*")
+    expired_replies.start_expired_replies(rows, os.path.join(run, "out"), os.path.join(run, "checkpoint")).awaitTermination()
+    return expired_replies.read_expired(spark, os.path.join(run, "out"))

@@ -88,7 +88,7 @@ def write_in_order(df: DataFrame, order_col: str, parts: int, dest: str) -> list
     replays the table in log order over several micro-batches. Range bounds
     come from approximate quantiles, so no row is dropped or repeated.
     """
-    bounds = sorted(set(df.approxQuantile(order_col, [i / parts for i in range(1, parts)], 0.001)))
+    bounds = sorted(set(df.approxQuantile(order_col, [i / parts for i in range(1, parts)], 0.001))) if parts > 1 else []
     edges = [None, *bounds, None]
     written = []
     for i in range(len(edges) - 1):
