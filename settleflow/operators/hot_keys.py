@@ -2,7 +2,7 @@
 
 The ledger rule is an ordered fold, so one entity's events normally run in
 one task. An entity with more events than an average core has to process
-would set the stage's duration. Its reservations are decided in rounds instead,
+would set the stage's duration, once they are many. Its reservations are decided in rounds instead,
 each of them one running sum over all chunks of its events at once.
 
 While some reservations are open, the free amount before any event lies between
@@ -39,9 +39,13 @@ COMMIT, RELEASE, RESERVE = 2, 3, 1
 ACCEPT, REJECT = 1, 2
 
 
+#: One ordered pass takes less than a second for as many events, which is no longer than the rounds take.
+WORTH_ROUNDS = 100_000
+
+
 def hot_threshold(spark: SparkSession, total: int) -> int:
-    """Events above which an entity is hot: one core's share of ``total``."""
-    return total // max(spark.sparkContext.defaultParallelism, 1)
+    """Events above which an entity is hot: one core's share of ``total``, if that is worth rounds of its own."""
+    return max(total // max(spark.sparkContext.defaultParallelism, 1), WORTH_ROUNDS)
 
 
 def hot_keys(events: DataFrame) -> list[int]:
@@ -50,12 +54,27 @@ def hot_keys(events: DataFrame) -> list[int]:
     There are fewer of them than cores, whatever the input.
     """
     counts = events.groupBy("_k").agg(F.count(F.lit(1)).alias("n")).persist()
-    total = counts.agg(F.sum("n")).collect()[0][0] or 0
-    keys = [row["_k"] for row in counts.where(F.col("n") > hot_threshold(events.sparkSession, total)).collect()]
+    total, most = counts.agg(F.sum("n"), F.max("n")).first()
+    least = hot_threshold(events.sparkSession, total or 0)
+    keys = [row["_k"] for row in counts.where(F.col("n") > least).collect()] if (most or 0) > least else []
     counts.unpersist()
     return keys
 
 
+def hot_keys_by(events: DataFrame, group: str) -> dict[object, list[int]]:
+    """The hot keys of each value of ``group``, such as a day, that has any; there are few values."""
+    counts = events.where(F.col("_k").isNotNull()).groupBy(group, "_k").agg(F.count(F.lit(1)).alias("n"))
+    sums = counts.groupBy(group).agg(F.sum("n").alias("total"), F.max("n").alias("most")).collect()
+    least = {row[group]: hot_threshold(events.sparkSession, row["total"]) for row in sums}
+    crowded = [row[group] for row in sums if row["most"] > least[row[group]]]
+    found: dict[object, list[int]] = {}
+    if crowded:
+        for row in counts.where(F.col(group).isin(crowded) & (F.col("n") > min(least[g] for g in crowded))).collect():
+            if row["n"] > least[row[group]]:
+                found.setdefault(row[group], []).append(row["_k"])
+    return found
+
+
 def _with_sums_before(rows: DataFrame, **amounts: Column) -> DataFrame:
     """``rows`` with, for each named amount, its sum over the entity's earlier rows."""
     zero = F.lit(0).cast("long")

@@ -209,6 +209,7 @@ def fold(
     *,
     act: Column | None = None,
     emit_closing: bool = False,
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """Run the ledger rule over ``events`` starting from ``openings``.
 
@@ -219,7 +220,8 @@ def fold(
     ``passthrough`` must include ``seq``.
 
     Entities with more events than one core's share are settled in parallel
-    (see :mod:`settleflow.operators.hot_keys`), all others in order.
+    (see :mod:`settleflow.operators.hot_keys`), all others in order. ``hot``
+    names them where the caller knows them, which saves counting.
 
     Returns the passthrough columns plus ``_k`` (entity key), ``_o`` (1 for an
     event, 2 for an entity's closing balance), ``_reply`` (0 none, 1 accept,
@@ -238,7 +240,7 @@ def fold(
         F.col(side.available).cast("long").alias("_a0"),
         F.col(side.reserved).cast("long").alias("_r0"),
     ).where(F.col("_k").isNotNull())
-    keys = hot_keys(ev)
+    keys = hot_keys(ev) if hot is None else hot
     if not keys:
         return _sequential_fold(ev, op, passthrough, emit_closing)
     is_hot = F.col("_k").isin(keys)

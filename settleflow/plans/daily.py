@@ -17,7 +17,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settleflow.plans.settlement import burst_settlement
+from settleflow.operators.hot_keys import hot_keys_by
+from settleflow.operators.ledger import PAYMENT, STOCK
+from settleflow.plans.settlement import burst_settlement, settled_tables
 from settleflow.schemas import CUSTOMERS, DAILY_VERDICTS, PRODUCTS, VERDICTS
 from settleflow.sources import sinks
 from settleflow.sources.workspace import new_folder
@@ -42,26 +44,40 @@ def split_by_day(spark: SparkSession, order_log: DataFrame) -> str:
     return folder
 
 
+def hot_entities_by_day(order_log: DataFrame) -> dict[dt.date, dict[str, list[int]]]:
+    """Each day's hot customers and products by side name, counted for all days at once."""
+    found: dict[dt.date, dict[str, list[int]]] = {}
+    for side in (PAYMENT, STOCK):
+        events = order_log.select(utc_day(F.col("ts")).alias("day"), F.col(side.key).cast("long").alias("_k"))
+        for day, keys in hot_keys_by(events, "day").items():
+            found.setdefault(day, {})[side.name] = keys
+    return found
+
+
 def daily_settlement(
     spark: SparkSession, order_log: DataFrame, customers: DataFrame, products: DataFrame, out: str
 ) -> DataFrame:
     """Settle day by day into ``out``; returns every day's verdicts with their day."""
     current_c, current_p = customers, products
-    by_day = None
+    by_day, hot = None, {}
     for day in settlement_days(order_log):
         folder = os.path.join(out, f"day={day.isoformat()}")
         # The product snapshot is written last; its commit marker means the day is done.
         done = os.path.join(folder, "product_stock", "_SUCCESS")
         if not sinks.folder_exists(spark, done):
-            by_day = by_day or split_by_day(spark, order_log)
+            if by_day is None:
+                by_day, hot = split_by_day(spark, order_log), hot_entities_by_day(order_log)
             events = spark.read.schema(order_log.schema).parquet(os.path.join(by_day, f"log_day={day.isoformat()}"))
-            settled = burst_settlement(events, current_c, current_p, materialize=True)
+            settled = burst_settlement(events, current_c, current_p, materialize=True, hot=hot.get(day, {}))
             tag = os.path.join(folder, "verdicts")
             settled.verdicts.select(F.lit(day).alias("day"), *VERDICTS.fieldNames()).write.mode(
                 "overwrite"
             ).parquet(tag)
-            settled.customers.write.mode("overwrite").parquet(os.path.join(folder, "customer_accounts"))
-            settled.products.write.mode("overwrite").parquet(os.path.join(folder, "product_stock"))
+            # The stored verdicts, so that neither table pairs the replies again.
+            verdicts = spark.read.schema(VERDICTS).parquet(tag)
+            tables = settled_tables(current_c, current_p, settled.payment_fold, settled.stock_fold, verdicts)
+            for name, table in zip(("customer_accounts", "product_stock"), tables):
+                table.write.mode("overwrite").parquet(os.path.join(folder, name))
             settled.release()
         current_c = spark.read.schema(CUSTOMERS).parquet(os.path.join(folder, "customer_accounts"))
         current_p = spark.read.schema(PRODUCTS).parquet(os.path.join(folder, "product_stock"))

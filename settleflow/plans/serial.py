@@ -13,12 +13,16 @@ computes it in one pass. It is solved by fixed-point rounds:
    The effect uses the decision just made in the same stream when the pair
    is completed by that very event, and the previous round's decision
    otherwise.
-3. Rounds stop when no decision changes. The earliest wrong decision is
+3. The first round folds every entity. A later one folds only customers and
+   products of which a pair's decision has changed since their last fold; all
+   others would come out the same. So the work of a round follows what the
+   round before it changed, not the length of the log.
+4. Rounds stop when no decision changes. The earliest wrong decision is
    always corrected within a round, so the rounds end; the fixed point is the
    serial result, which is unique. Only if the earliest changed decision fails
    to move on does it raise, rather than return an unsettled result.
 
-Each round's decisions are written to the checkpoint folder, cutting lineage.
+Each round's results are written to the checkpoint folder, cutting lineage.
 """
 
 from __future__ import annotations
@@ -52,7 +56,7 @@ from settleflow.operators.ledger import (
 from settleflow.operators.reply_join import DEFAULT_BOUND_SECONDS, pair_replies
 from settleflow.functions.verdict import verdict_source, verdict_status
 from settleflow.plans.settlement import replies_of, with_closing
-from settleflow.sources.workspace import cut_lineage
+from settleflow.sources.workspace import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -213,6 +217,35 @@ def _decisions(folded: DataFrame) -> DataFrame:
     return folded.where(F.col("_o") == EVENT).select("seq", F.col("_reply").alias("reply"))
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` written once. Its size is known from then on, so joins with the few rows that change are broadcast."""
+    return stored(df, "serial")
+
+
+@dataclass
+class _Folds:
+    """The latest fold of every entity of one side: the first one, and those of entities folded again."""
+
+    first: DataFrame
+    again: DataFrame | None = None
+
+    def rows(self) -> DataFrame:
+        if self.again is None:
+            return self.first
+        return self.first.join(self.again.select("_k").distinct(), "_k", "left_anti").unionByName(self.again)
+
+    def decisions(self) -> DataFrame:
+        return _decisions(self.rows())
+
+    def replace(self, new: DataFrame) -> DataFrame:
+        """Take over ``new`` folds of some entities; returns ``seq`` of the decisions that differ from before."""
+        changed = _changed(self.decisions(), _decisions(new))
+        if self.again is not None:
+            new = _kept(self.again.join(new.select("_k").distinct(), "_k", "left_anti").unionByName(new))
+        self.again = new
+        return changed
+
+
 @dataclass
 class SerialResult:
     verdicts: DataFrame
@@ -230,11 +263,11 @@ def serial_settlement(
 ) -> SerialResult:
     """Settle the log one event at a time; see the module notes for the method."""
     cols = LEDGER_PASSTHROUGH
-    pay0 = cut_lineage(fold(order_log, customers, PAYMENT, cols))
-    stock0 = cut_lineage(fold(order_log, products, STOCK, cols))
+    pay0 = _kept(fold(order_log, customers, PAYMENT, cols))
+    stock0 = _kept(fold(order_log, products, STOCK, cols))
     pay_replies = replies_of(pay0)
     stock_replies = replies_of(stock0)
-    pairs = cut_lineage(
+    pairs = _kept(
         pair_replies(pay_replies, stock_replies, key="id", bound_seconds=bound_seconds).select(
             F.col("p_id").alias("id"),
             F.col("p_seq").alias("_fseq"),
@@ -248,39 +281,43 @@ def serial_settlement(
         )
     )
     code = F.when(F.col("status") == "ACCEPT", F.lit(ACCEPT)).otherwise(F.lit(REJECT)).cast("byte")
-    decided_p = cut_lineage(pay_replies.select("seq", code.alias("reply")))
-    decided_s = cut_lineage(stock_replies.select("seq", code.alias("reply")))
+    decided_p = _kept(pay_replies.select("seq", code.alias("reply")))
+    decided_s = _kept(stock_replies.select("seq", code.alias("reply")))
 
     def with_decisions(p: DataFrame, s: DataFrame) -> DataFrame:
         return pairs.join(p.select(F.col("seq").alias("_fseq"), F.col("reply").alias("_pv")), "_fseq").join(
             s.select(F.col("seq").alias("_gseq"), F.col("reply").alias("_sv")), "_gseq"
         )
 
-    rounds = 0
-    pay_fold = stock_fold = earliest = None
-    while True:
+    def effects(p: DataFrame, s: DataFrame, side: Side) -> DataFrame:
+        return with_decisions(p, s).select(
+            F.col(side.key).alias("_k"), "pos", "_fseq", "_gseq", "_pv", "_sv", F.col(side.qty).cast("long").alias("_q"))
+
+    def fold_again(entities: DataFrame, side: Side, changed_p: DataFrame, changed_s: DataFrame) -> DataFrame:
+        """The side's entities with a pair of which a decision has changed, folded with the latest decisions."""
+        touched = (
+            pairs.join(changed_p.withColumnRenamed("seq", "_fseq"), "_fseq", "left_semi").select(side.key)
+            .unionByName(pairs.join(changed_s.withColumnRenamed("seq", "_gseq"), "_gseq", "left_semi").select(side.key))
+            .distinct())
+        own = effects(payments.decisions(), stocks.decisions(), side).join(touched.withColumnRenamed(side.key, "_k"), "_k", "left_semi")
+        log = order_log.join(touched, side.key, "left_semi")
+        return _kept(_serial_fold(log, own, entities.join(touched.withColumnRenamed(side.key, "id"), "id", "left_semi"), side))
+
+    payments = _Folds(_kept(_serial_fold(order_log, effects(decided_p, decided_s, PAYMENT), customers, PAYMENT)))
+    changed_p = _changed(decided_p, payments.decisions())
+    stocks = _Folds(_kept(_serial_fold(order_log, effects(payments.decisions(), decided_s, STOCK), products, STOCK)))
+    changed_s = _changed(decided_s, stocks.decisions())
+    rounds, earliest = 1, None
+    while (first := changed_p.unionByName(changed_s).agg(F.min("seq")).first()[0]) is not None:
+        if earliest is not None and first <= earliest:
+            raise SerialDidNotSettle(f"decisions at seq {first} keep changing after {rounds} rounds")
+        earliest = first
         rounds += 1
-        pay_eff = with_decisions(decided_p, decided_s).select(
-            F.col("customer_id").alias("_k"), "pos", "_fseq", "_gseq", "_pv", "_sv",
-            F.col("price").cast("long").alias("_q"),
-        )
-        pay_fold = cut_lineage(_serial_fold(order_log, pay_eff, customers, PAYMENT))
-        next_p = _decisions(pay_fold)
-        stock_eff = with_decisions(next_p, decided_s).select(
-            F.col("product_id").alias("_k"), "pos", "_fseq", "_gseq", "_pv", "_sv",
-            F.col("product_count").cast("long").alias("_q"),
-        )
-        stock_fold = cut_lineage(_serial_fold(order_log, stock_eff, products, STOCK))
-        next_s = _decisions(stock_fold)
-        changed = _first_change(decided_p, next_p, decided_s, next_s)
-        decided_p, decided_s = next_p, next_s
-        if changed is None:
-            break
-        if earliest is not None and changed <= earliest:
-            raise SerialDidNotSettle(f"decisions at seq {changed} keep changing after {rounds} rounds")
-        earliest = changed
-
-    final = with_decisions(decided_p, decided_s)
+        before_s = changed_s
+        changed_p = payments.replace(fold_again(customers, PAYMENT, changed_p, before_s))
+        changed_s = stocks.replace(fold_again(products, STOCK, changed_p, before_s))
+
+    final = with_decisions(payments.decisions(), stocks.decisions())
     p_text, s_text = reply_text(F.col("_pv")), reply_text(F.col("_sv"))
     verdicts = final.select(
         "id",
@@ -302,22 +339,16 @@ def serial_settlement(
 
     return SerialResult(
         verdicts,
-        with_closing(customers, closing(pay_fold, PAYMENT), PAYMENT),
-        with_closing(products, closing(stock_fold, STOCK), STOCK),
+        with_closing(customers, closing(payments.rows(), PAYMENT), PAYMENT),
+        with_closing(products, closing(stocks.rows(), STOCK), STOCK),
         rounds,
     )
 
 
-def _first_change(p_before: DataFrame, p_after: DataFrame, s_before: DataFrame, s_after: DataFrame) -> int | None:
-    """The smallest ``seq`` whose decision on either side differs between two rounds (one job)."""
-
-    def diff(before: DataFrame, after: DataFrame) -> DataFrame:
-        joined = before.select("seq", F.col("reply").alias("_b")).join(
-            after.select("seq", F.col("reply").alias("_a")), "seq", "full"
-        )
-        return joined.where(~F.col("_a").eqNullSafe(F.col("_b"))).select("seq")
-
-    return diff(p_before, p_after).unionByName(diff(s_before, s_after)).agg(F.min("seq")).first()[0]
+def _changed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``seq`` of the decisions that differ between two folds of the same reservations."""
+    joined = before.select("seq", F.col("reply").alias("_before")).join(after, "seq")
+    return _kept(joined.where("reply != _before").select("seq"))
 
 
 __all__ = ["SerialResult", "SerialDidNotSettle", "serial_settlement"]

@@ -176,23 +176,29 @@ def burst_settlement(
     *,
     bound_seconds: float = DEFAULT_BOUND_SECONDS,
     materialize: bool = False,
+    hot: dict[str, list[int]] | None = None,
 ) -> Settlement:
     """Settle the whole log under the burst schedule.
 
     With ``materialize`` the two folds are persisted (memory, spilling to
     disk) on first use, so outputs read together do not fold twice; lineage
-    here is short, so a lost block is simply recomputed.
+    here is short, so a lost block is simply recomputed. ``hot`` names each
+    side's hot entities, if they are known.
     """
-    pay_fold = fold(order_log, customers, PAYMENT, _FOLD_COLUMNS, emit_closing=True)
-    stock_fold = fold(order_log, products, STOCK, _FOLD_COLUMNS, emit_closing=True)
+    known = {side.name: None if hot is None else hot.get(side.name, []) for side in (PAYMENT, STOCK)}
+    pay_fold = fold(order_log, customers, PAYMENT, _FOLD_COLUMNS, emit_closing=True, hot=known[PAYMENT.name])
+    stock_fold = fold(order_log, products, STOCK, _FOLD_COLUMNS, emit_closing=True, hot=known[STOCK.name])
     if materialize:
         pay_fold = pay_fold.persist(StorageLevel.MEMORY_AND_DISK)
         stock_fold = stock_fold.persist(StorageLevel.MEMORY_AND_DISK)
     verdicts = verdicts_of(replies_of(pay_fold), replies_of(stock_fold), bound_seconds)
-    new_customers = apply_effects(
-        customers, closing_balances(pay_fold, PAYMENT), verdict_effects(verdicts, PAYMENT), PAYMENT
-    )
-    new_products = apply_effects(
-        products, closing_balances(stock_fold, STOCK), verdict_effects(verdicts, STOCK), STOCK
+    return Settlement(pay_fold, stock_fold, verdicts, *settled_tables(customers, products, pay_fold, stock_fold, verdicts))
+
+
+def settled_tables(customers: DataFrame, products: DataFrame, payment_fold: DataFrame, stock_fold: DataFrame,
+                   verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both entity tables with the closing balances of their folds and the effects of ``verdicts``."""
+    return tuple(
+        apply_effects(table, closing_balances(folded, side), verdict_effects(verdicts, side), side)
+        for table, folded, side in ((customers, payment_fold, PAYMENT), (products, stock_fold, STOCK))
     )
-    return Settlement(pay_fold, stock_fold, verdicts, new_customers, new_products)
