@@ -513,7 +513,7 @@ def _stream_ledger(spark: SparkSession, folder: str, side) -> DataFrame:
     t = Tables(spark, folder)
     entities = t.customer_accounts if side is PAYMENT else t.product_stock
     run = new_folder(spark, f"stream_{side.name.lower()}_ledger")
-    events = ledger_stream.read_log_stream(spark, folder)
+    events = ledger_stream.read_log_in_parts(spark, folder, run)
     return ledger_stream.run_ledger_stream(
         spark, events, entities, side, os.path.join(run, "out"), os.path.join(run, "checkpoint")
     )

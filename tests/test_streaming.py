@@ -62,6 +62,15 @@ def test_stream_stock_ledger_job_equals_batch(spark, folder):
     assert STOCK.name == "STOCK"
 
 
+def test_long_logs_are_taken_in_parts(spark, monkeypatch):
+    folder = data_folder("sf0.001")
+    monkeypatch.setattr(ledger_stream, "PART_ROWS", 1000)
+    rows = jobs.stream_payment_ledger(spark, folder)
+    assert len({r[0] for r in rows.select(F.input_file_name()).distinct().collect()}) > 1
+    cols = ["id", "customer_id", "status", "reply", "amount_available", "amount_reserved", "error"]
+    assert_same_rows(spark_rows(rows), spark_rows(jobs.payment_ledger(spark, folder)), ["seq"], cols)
+
+
 def _by(rows, key):
     return sorted(rows, key=lambda r: tuple((r[k] is None, r[k]) for k in key))
 
