@@ -1,8 +1,13 @@
+import datetime as dt
+import random
+
 import pytest
 
 from settleflow import jobs
+from settleflow.operators import edits
+from settleflow.schemas import CUSTOMERS
 from tests import model
-from tests.conftest import read_pandas, spark_rows
+from tests.conftest import data_folder, read_pandas, spark_rows
 
 CASES = [
     ("customers", "customer_accounts", "account_edits", ("first_name", "last_name", "address"),
@@ -55,3 +60,33 @@ def test_ledger_with_table_edits_matches_model(spark, folder):
             g = got[e["seq"]]
             assert (g["reply"], g["available"], g["reserved"], g["error"]) == (e["reply"], e["a"], e["r"], e["error"]), (
                 side.name, e["seq"], g, e)
+
+
+def _edit_rows(seed: int, count: int, deletes: float) -> list[dict]:
+    """Requests made up for the test: most name an id that an earlier one may just have issued."""
+    rng = random.Random(seed)
+    rows = []
+    for k in range(count):
+        method = "DELETE" if rng.random() < deletes else rng.choice(["POST", "PUT"])
+        near = lambda: None if rng.random() < 0.2 else max(1, 3 + k // 2 + rng.randint(-4, 4))
+        rows.append({"edit_seq": k + 1, "ts": dt.datetime(2024, 1, 1, tzinfo=dt.UTC) + dt.timedelta(seconds=k),
+                     "method": method, "target_id": near(), "id": near(), "first_name": f"n{k}", "last_name": None,
+                     "address": "a" * (256 if rng.random() < 0.05 else 3), "amount_available": k, "amount_reserved": None})
+    return rows
+
+
+@pytest.mark.parametrize(("deletes", "most_walks"), [(0.0, 4), (0.1, 8)])
+def test_edits_that_name_ids_just_issued(spark, monkeypatch, deletes, most_walks):
+    table = [{"id": i, "first_name": "x", "last_name": "y", "address": "z", "amount_available": 1, "amount_reserved": 0}
+             for i in (1, 2, 4)]
+    rows = _edit_rows(5, 400, deletes)
+    walks = []
+    walk = edits._walk
+    monkeypatch.setattr(edits, "_walk", lambda limits: walks.append(1) or walk(limits))
+    edit_schema = spark.read.parquet(f"{data_folder('sf0.001')}/account_edits.parquet").schema
+    shape = lambda rows, schema: spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in rows], schema)
+    result = edits.apply_edits(shape(table, CUSTOMERS), shape(rows, edit_schema), edits.CUSTOMER_TABLE)
+    text, amounts, kept = CASES[0][3:]
+    expected = model.apply_edits(table, rows, text, amounts, kept, METHODS["apply"])
+    assert {r["id"]: r for r in spark_rows(result)} == expected
+    assert len(walks) <= most_walks, len(walks)
