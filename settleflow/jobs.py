@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from settleflow.operators import conform, edits, generate, intake, replies, views
 from settleflow.operators.ledger import PAYMENT, STOCK, closing_balances, ledger_rows, run_ledger
-from settleflow.functions.verdict import verdict_source, verdict_status
 from settleflow.operators.numbering import number_rows
-from settleflow.plans import daily, delays, edited_ledgers, followups, recovery, reports, serial, settlement
+from settleflow.plans import daily, delays, edited_ledgers, followups, recovery, reports, request_rounds, serial, settlement
 from settleflow.sources import sinks, topics
 from settleflow.sources.tables import Tables
 from settleflow.sources.workspace import new_folder
@@ -646,16 +645,16 @@ def daily_closing_tables(spark: SparkSession, folder: str, out: str | None = Non
 def release_stranded_holds(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Give back holds of orders that can never get a verdict: new tables, and a release record for each hold.
 
-    The records go to the log below ``out`` once, however often the job runs.
+    Holds, records and tables go below ``out``; a repeated run reads them and releases nothing twice.
     """
+    run = out or new_folder(spark, "released")
     settled = _burst(spark, folder)
-    run = new_folder(spark, "released")
-    holds = sinks.write_snapshot(reports.stranded_holds(settled), os.path.join(run, "holds"), sort_by=None)
-    sinks.append_log(followups.release_records(holds), os.path.join(out or run, "releases"), ["origin_seq", "source"])
+    holds = sinks.snapshot_once(reports.stranded_holds(settled), os.path.join(run, "holds"), sort_by=None)
+    sinks.append_log(followups.release_records(holds), os.path.join(run, "releases"), ["origin_seq", "source"])
     parts = []
     for table, side in ((settled.customers, PAYMENT), (settled.products, STOCK)):
         name = "customer_accounts" if side is PAYMENT else "product_stock"
-        rows = sinks.write_snapshot(followups.released_table(table, holds, side), os.path.join(run, name))
+        rows = sinks.snapshot_once(followups.released_table(table, holds, side), os.path.join(run, name))
         parts.append(rows.select(F.lit(side.name).alias("ledger"), F.col("id").alias("entity_id"), "released",
                                  F.col(side.available).alias("available"), F.col(side.reserved).alias("reserved")))
     settled.release()
@@ -689,31 +688,24 @@ def settle_order_topic(spark: SparkSession, folder: str) -> DataFrame:
 def settle_new_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Number the waiting requests and decide each on what the settled log left; one answer for every request.
 
-    Requests are registered below ``out``, so those of a repeated run keep their ids and answers.
+    All outputs go below ``out``. A repeated run changes nothing there, and further requests are settled on top of
+    the earlier ones.
     """
+    return _settled_requests(spark, folder, out or new_folder(spark, "new_orders"), by_day=False).drop("day")
+
+
+def settle_requests_daily(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Answers to all waiting requests, settled day by day, each day on the balances that the day before left.
+
+    Outputs below ``out`` are those of ``settle_new_orders``, with closing tables for every day.
+    """
+    return _settled_requests(spark, folder, out or new_folder(spark, "request_days"), by_day=True)
+
+
+def _settled_requests(spark: SparkSession, folder: str, out: str, *, by_day: bool) -> DataFrame:
     t = Tables(spark, folder)
-    run, state = new_folder(spark, "new_orders"), out or new_folder(spark, "intake")
-    before = _burst(spark, folder)
-    customers = sinks.write_snapshot(before.customers, os.path.join(run, "opening", "customer_accounts"))
-    products = sinks.write_snapshot(before.products, os.path.join(run, "opening", "product_stock"))
-    before.release()
-    intake.submit(spark, t.order_requests, t.order_log, state)
-    orders = intake.submitted(spark, state)
-    asked = orders.where("request_id IS NOT NULL")
-    settled = settlement.burst_settlement(orders, customers, products, materialize=True)
-    answers = asked.select("request_id", "id", "seq")
-    for name, replied in (("payment_reply", settled.payment_replies()), ("stock_reply", settled.stock_replies())):
-        answers = answers.join(replied.select("seq", F.col("status").alias(name)), "seq", "left")
-    pay, stock = F.col("payment_reply"), F.col("stock_reply")
-    both = pay.isNotNull() & stock.isNotNull()
-    answers = sinks.write_snapshot(answers.select(
-        "request_id", "id", pay, stock, F.when(both, verdict_status(pay, stock)).alias("status"),
-        F.when(both, verdict_source(pay, stock)).alias("source")), os.path.join(run, "answers"))
-    sinks.append_new_keys(_orders_rows(settled.verdicts), os.path.join(run, "orders"), "id")
-    sinks.write_snapshot(settled.customers, os.path.join(run, "customer_accounts"))
-    sinks.write_snapshot(settled.products, os.path.join(run, "product_stock"))
-    settled.release()
-    return answers
+    return request_rounds.settle_requests(
+        spark, t.order_requests, t.order_log, t.customer_accounts, t.product_stock, out, by_day=by_day)
 
 
 def live_settlement(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -49,6 +49,13 @@ def write_snapshot(df: DataFrame, path: str, *, sort_by: str | None = "id") -> D
     return spark.read.schema(df.schema).parquet(path)
 
 
+def snapshot_once(df: DataFrame, path: str, *, sort_by: str | None = "id") -> DataFrame:
+    """The snapshot at ``path``, written from ``df`` only if no earlier run finished it."""
+    if folder_exists(df.sparkSession, os.path.join(path, "_SUCCESS")):
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_snapshot(df, path, sort_by=sort_by)
+
+
 def append_new_keys(df: DataFrame, path: str, key: str) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` the table at ``path`` lacks; return the table.
 
