@@ -11,6 +11,7 @@ and allowed words beside a random string, as in a path, don't hide it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from math import log2
@@ -76,6 +77,18 @@ def random_span(text: str, limit: float, window: int = WINDOW) -> tuple[int, int
     return None if first is None else (first, last)
 
 
+def _joined(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that ``spans`` cover, both ascending."""
+    starts, ends = [], []
+    for a, b in sorted(spans):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    return starts, ends
+
+
 def _without(start: int, end: int, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """The stretches of ``start`` to ``end`` that the ascending ``spans`` leave, if a window fits in."""
     for a, b in spans:
@@ -115,13 +128,15 @@ def find_secrets(text: str | None, allowed: re.Pattern | None = None) -> list[tu
     for start, run in runs:
         found += [("access", start + m.start(), start + m.end()) for m in _ACCESS.finditer(run) if len(m[0]) >= 20]
         found += [("hex", start + m.start(), start + m.end()) for m in _HEX.finditer(run)]
-    known = sorted((a, b) for _, a, b in found)
+    starts, ends = _joined([(a, b) for _, a, b in found])
     for start, run in runs:
         for part in _PART.finditer(run):
             harmless = [m.span() for m in _WORD.finditer(run, *part.span()) if allowed.search(m[0])]
             harmless += [m.span() for m in _SEGMENT.finditer(run, *part.span()) if allowed.fullmatch(m[0])]
-            cut = sorted(known + [(start + a, start + b) for a, b in harmless])
-            for begin, end in _without(start + part.start(), start + part.end(), cut):
+            first, last = start + part.start(), start + part.end()
+            near = slice(bisect_right(ends, first), bisect_left(starts, last))
+            cut = sorted([*zip(starts[near], ends[near]), *((start + a, start + b) for a, b in harmless)])
+            for begin, end in _without(first, last, cut):
                 found += [("entropy", begin + a, begin + b) for a, b in _random_spans(text[begin:end], allowed)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
