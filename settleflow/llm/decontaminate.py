@@ -54,10 +54,10 @@ def _item_windows(width: int):
     return item_windows
 
 
-def _search(grams: Grams, words: np.ndarray, first: np.ndarray) -> tuple[list, list]:
+def _search(grams: Grams, widths: list[int], words: np.ndarray, first: np.ndarray) -> tuple[list, list]:
     """Merged hit stretches of a text and the items that occur in it."""
     starts, ends, items = [], [], set()
-    for width in np.unique(grams.widths).tolist():
+    for width in widths:
         if len(words) < width:
             continue
         hashes = windows(words, width)
@@ -83,11 +83,13 @@ def _search(grams: Grams, words: np.ndarray, first: np.ndarray) -> tuple[list, l
 
 def benchmark_hits(text: Column | str, grams: Grams) -> Column:
     """For a text column: its number of words, the stretches of words that windows cover, and their items."""
+    widths = np.unique(grams.widths).tolist()
+
     @F.pandas_udf(HITS)
     def hits(texts: pd.Series) -> pd.DataFrame:
         first = np.zeros(1 << _FIRST_BITS, dtype=bool)
         first[grams.hashes >> np.uint64(64 - _FIRST_BITS)] = True
-        rows = [(len(words), *_search(grams, words, first)) for words in word_hashes(texts, ALPHANUMERIC)]
+        rows = [(len(words), *_search(grams, widths, words, first)) for words in word_hashes(texts, ALPHANUMERIC)]
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
     return hits(text)
 
@@ -115,9 +117,10 @@ def benchmark_grams(benchmark: DataFrame, *, width: int = WIDTH, slice_rows: int
 
 
 def _with_hits(docs: DataFrame, benchmark: DataFrame, slice_rows: int, text_column: str) -> DataFrame:
-    """``docs`` with a column ``_hits``: each row's words, hit stretches and items over all slices of the benchmark."""
-    text = F.col(text_column).cast("string")
+    """Every row of ``docs`` whole as ``_doc``, and as ``_hits`` its words, hit stretches and items over all slices."""
+    text = F.col("_doc")[text_column].cast("string")
     slices, passes = benchmark_grams(benchmark, slice_rows=slice_rows)
+    docs = docs.select(F.struct("*").alias("_doc"))
     if slices == 1:
         return docs.withColumn("_hits", benchmark_hits(text, next(passes)))
     rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "texts")
@@ -130,7 +133,7 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, slice_rows: int, text_colu
     joined = found.groupBy("_row").agg(F.struct(
         F.first("_hits.n_words").alias("n_words"), F.flatten(F.collect_list("_hits.spans")).alias("spans"),
         F.flatten(F.collect_list("_hits.items")).alias("items")).alias("_hits"))
-    return rows.join(joined, "_row").drop("_row")
+    return rows.join(joined, "_row")
 
 
 #: Words inside any of the stretches, which may overlap.
@@ -151,7 +154,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, percent: int = 5, sl
     Null and empty texts have no words. A passage counts wherever and however often it occurs.
     """
     return _with_hits(docs.select(id_column, text_column), benchmark, slice_rows, text_column).select(
-        id_column, "_hits.n_words", F.expr(_N_HIT).alias("n_hit"),
+        F.col("_doc")[id_column].alias(id_column), "_hits.n_words", F.expr(_N_HIT).alias("n_hit"),
         F.expr("array_sort(transform(array_distinct(_hits.items), i -> string(i)))").alias("items"),
         _contaminated(percent).alias("contaminated"))
 
@@ -159,4 +162,4 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *, percent: int = 5, sl
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, *, percent: int = 5, slice_rows: int = 2_000_000,
                          text_column: str = "text") -> DataFrame:
     """``docs`` without its contaminated rows; all columns, and all other rows, stay as they are."""
-    return _with_hits(docs, benchmark, slice_rows, text_column).where(~_contaminated(percent)).drop("_hits")
+    return _with_hits(docs, benchmark, slice_rows, text_column).where(~_contaminated(percent)).select("_doc.*")
