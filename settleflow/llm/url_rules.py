@@ -44,8 +44,10 @@ def site_rule(verdict: str, site: str) -> Rule:
 DEFAULT_RULES = (
     Rule("link farm", "block", r"(^|[./-])spam-farm\.", ("spam", "farm")),
     Rule("casino host", "block", r"^[^/]*\bcasino\b", ("casino",)),
-    Rule("ad server", "block", r"^(ads|adserver)\.|/(ads|adserver)/", ()),
-    Rule("tracking pixel", "block", r"/(track|pixel)\.gif$", ("gif",)),
+    Rule("ad host", "block", r"^ads\.|/ads/", ("ads",)),
+    Rule("ad server", "block", r"^adserver\.|/adserver/", ("adserver",)),
+    Rule("tracking image", "block", r"/track\.gif$", ("track", "gif")),
+    Rule("tracking pixel", "block", r"/pixel\.gif$", ("pixel", "gif")),
 )
 
 
