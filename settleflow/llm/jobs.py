@@ -103,7 +103,7 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives, read them back, and return what the records say."""
     files = write_warc(read(spark, folder, "pages"), new_folder(spark, "warc"))
-    return read_warc(spark, files).drop("payload", "url")
+    return read_warc(spark, files).drop("payload", "url", "record_id", "refers_to_record")
 
 
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ _MAGIC = b"\x1f\x8b\x08"
 _STEP = 1 << 20
 _FILES = "path string, bytes long"
 _RECORDS = """page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string,
-    payload binary"""
+    payload binary, record_id string, refers_to_record string"""
 
 
 def _open(path: str):
@@ -148,21 +148,46 @@ def scan_range(file, size: int, start: int, end: int) -> Iterator[bytes]:
         place = member[1]
 
 
+def _headers(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name; the space after a colon is optional, and indented lines continue a value."""
+    fields: dict[str, str] = {}
+    name = ""
+    for line in head.decode(errors="replace").split("\r\n")[1:]:
+        if line[:1] in (" ", "\t") and name:
+            fields[name] += " " + line.strip()
+        elif ":" in line:
+            name, value = line.split(":", 1)
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
+def _page(record_id: str | None) -> int | None:
+    """The page id in a record id that this module wrote; None for all others, such as UUIDs."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", record_id or "")
+    return int(found[1]) if found else None
+
+
 def _parse(record: bytes) -> dict:
     import hashlib
 
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[: int(fields["Content-Length"])]
-    answer, _, payload = block.partition(b"\r\n\r\n")
-    revisit = fields["WARC-Type"] == "revisit"
-    number = lambda name: int(found) if (found := fields.get(name, "")[10:-1]) else None
-    length = re.search(rb"\r\nContent-Length: (\d+)", answer)
+    fields = _headers(head)
+    length = fields.get("content-length", "")
+    block = rest[: int(length)] if length.isdecimal() else rest.removesuffix(b"\r\n\r\n")
+    answer, payload = b"", block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        answer, _, payload = block.partition(b"\r\n\r\n")
+    revisit = fields.get("warc-type") == "revisit"
+    full = _headers(answer).get("content-length", "") if revisit else str(len(payload))
     return {
-        "page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
-        "refers_to": number("WARC-Refers-To"), "payload_bytes": int(length[1]) if revisit else len(payload),
-        "payload_digest": fields["WARC-Payload-Digest"][7:] if revisit else hashlib.sha256(payload).hexdigest(),
+        "page_id": _page(fields.get("warc-record-id")), "url": fields.get("warc-target-uri"),
+        "record_type": fields.get("warc-type"), "refers_to": _page(fields.get("warc-refers-to")),
+        "payload_bytes": int(full) if full.isdecimal() else None,
+        "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:") or None if revisit
+        else hashlib.sha256(payload).hexdigest(),
         "payload": None if revisit else payload,
+        "record_id": fields.get("warc-record-id"), "refers_to_record": fields.get("warc-refers-to"),
     }
 
 
@@ -183,12 +208,17 @@ def _read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame(rows).astype({"page_id": "Int64", "refers_to": "Int64"})
+    return pd.DataFrame(rows).astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
 
 
 def read_warc(spark: SparkSession, files: DataFrame, *, range_bytes: int = 16 << 20) -> DataFrame:
     """The records of the archives that ``files`` (path, bytes) lists: ids, url, type, size and digest of the full
-    payload, and the payload itself for responses. Large files are read by one task for each ``range_bytes``."""
+    payload, and the payload itself for all but revisits. Large files are read by one task for each ``range_bytes``.
+
+    Archives of other writers, with a gzip member for each record, are read too. Page ids are null where a record id
+    holds none, ``record_id`` and ``refers_to_record`` give the ids as they stand; a revisit without a digest or length
+    has null there, and a digest of another kind than SHA-256 keeps its label. Payloads stay encoded as they were sent.
+    """
     ranges = files.select("path", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)),
                                                                 F.lit(range_bytes).cast("long"))).alias("start"))
     ranges = ranges.withColumn("end", F.least(F.col("start") + range_bytes, "bytes"))

@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on rows made up for the tests."""
 
+import gzip
 import hashlib
 import math
 import os
@@ -27,7 +28,7 @@ from settleflow.llm.sketch import BINS, similarity_sketch
 from settleflow.llm.token_files import read_token_files, write_token_files
 from settleflow.llm.tokens import Encoder
 from settleflow.llm.toxicity import fit, score_texts, toxicity, train
-from settleflow.llm.url_rules import Rule, judge_urls, site_rule
+from settleflow.llm.url_rules import DEFAULT_RULES, Rule, judge_urls, site_rule
 from settleflow.llm.warc import read_warc, scan_range, write_warc
 from settleflow.llm.words import ALPHANUMERIC, shingle_set, word_hashes
 from settleflow.llm.work import ship_package
@@ -362,6 +363,14 @@ def test_window_entropy_equals_its_definition():
         assert random_span(text, limit) == ((over[0], over[-1] + 20) if over else None)
 
 
+def test_long_lists_of_digests_are_searched_whole():
+    # Digests and a key made up for the test; a search that looks at all spans for each string would take minutes.
+    line = hashlib.sha256(b"x").hexdigest() + "  file\n"
+    text = line * 60_000 + "q7Zk2LmX9vTb4RwYp8Nc"
+    assert find_secrets(text) == [("hex", k * len(line), k * len(line) + 64) for k in range(60_000)] + [
+        ("entropy", len(text) - 20, len(text))]
+
+
 def test_secret_columns_keep_rows(docs):
     assert docs.select(secret_spans("text").alias("s")).where("s is null").count() == 0
     kept = docs.withColumn("text", without_secrets("text"))
@@ -440,6 +449,16 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert [r["rank"] for r in few] == [1, 2]
 
 
+def test_default_rules_run_on_fetched_urls_only(spark):
+    assert all(rule.tokens for rule in DEFAULT_RULES)
+    blocked = ["http://ads.h.org/", "http://h.org/x/ads/1", "http://adserver.h.org/", "http://h.org/adserver/", "http://h.org/track.gif",
+               "http://h.org/a/pixel.gif?u=1", "http://spam-farm.org/", "http://best.casino.org/"]
+    clean = ["http://h.org/ads", "http://loads.org/", "http://h.org/soundtrack.gif", "http://h.org/casino/"]
+    pages = spark.createDataFrame(list(enumerate(blocked + clean)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, list(DEFAULT_RULES)).collect()}
+    assert got == {i: "block" if i < len(blocked) else "allow" for i in range(len(blocked + clean))}
+
+
 def test_urls_and_rules(spark):
     rules = [site_rule("allow", "com/"), site_rule("block", "a.com/x/"), site_rule("allow", "w.a.com/x/"),
              Rule("farm", "block", r"^farm\.", ("farm",)), Rule("any", "block", r"/bad$", ())]
@@ -471,6 +490,31 @@ def test_shards_hold_the_mixture(spark, docs):
     assert interleaved_shards(docs.limit(0), 5).count() == 0
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    # Records made up for the test, in the forms that crawlers write.
+    one, two = "<urn:uuid:5a3b1c00-0000-4000-8000-000000000001>", "<urn:uuid:5a3b1c00-0000-4000-8000-000000000002>"
+    http = "HTTP/1.1 200 OK\r\nServer:x\r\n\r\n"
+    records = [
+        (f"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: {one}\r\nContent-Type: application/warc-fields", "software: c\r\n\r\n"),
+        (f"WARC/1.0\r\nwarc-type:request\r\nWARC-Target-URI: http://h/\r\n a\r\nWARC-Record-ID:{two}\r\nContent-Type: application/http",
+         "GET / HTTP/1.1\r\n\r\n"),
+        (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: {one}\r\nContent-Type: application/http;msgtype=response", http + "é"),
+        (f"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Refers-To: {one}\r\nContent-Type: application/http", http),
+        ("WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: sha1:ABC\r\nodd line\r\nContent-Type: application/http", http),
+    ]
+    data = b"".join(gzip.compress(f"{head}\r\nContent-Length: {len(block.encode())}\r\n\r\n{block}\r\n\r\n".encode())
+                    for head, block in records)
+    (tmp_path / "crawl.warc.gz").write_bytes(data)
+    files = spark.createDataFrame([(str(tmp_path / "crawl.warc.gz"), len(data))], "path string, bytes long")
+    got = {(r.record_type, r.payload, r.payload_bytes, r.record_id, r.refers_to_record, r.page_id, r.url)
+           for r in read_warc(spark, files, range_bytes=150).collect()}
+    assert got == {
+        ("warcinfo", b"software: c\r\n\r\n", 15, one, None, None, None), ("request", b"", 0, two, None, None, "http://h/ a"),
+        ("response", "é".encode(), 2, one, None, None, None), ("revisit", None, None, None, one, None, None),
+        ("revisit", None, None, None, None, None, None)}
+    assert {r.payload_digest for r in read_warc(spark, files).where("record_type = 'revisit'").collect()} == {None, "sha1:ABC"}
+
+
 def test_archives_round_trip_in_ranges_of_any_size(spark, tmp_path):
     rng, same = random.Random(9), "<p>" + "same " * 40
     html = [None, "", "short", "short", same, same, same, "é" * 50, "é" * 50, "x".join(words(rng, 5000)), "\x1f\x8b\x08"]
